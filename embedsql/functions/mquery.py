@@ -231,7 +231,7 @@ def encode_m_string(sql: Column, dynamic_pieces: Column, fenced: Column) -> Colu
 
     def enc(t):
         is_ph = t.startswith("{{") & t.endswith("}}") & (F.length(t) >= 4)
-        ident = F.regexp_extract(t, lit_re(IDENT_PLACEHOLDER_RE), 1)
+        ident = F.regexp_extract(t, IDENT_PLACEHOLDER_RE, 1)
         inner = strip_ws(F.substring(t, 3, F.length(t) - 4))
         return (
             F.when(is_ph & (ident != F.lit("")), F.concat(F.lit('" & '), ident, F.lit(' & "')))
@@ -256,3 +256,34 @@ def encode_m_string(sql: Column, dynamic_pieces: Column, fenced: Column) -> Colu
         F.lit('#(lf)"'),
     )
     return F.when(fenced, fenced_expr).otherwise(inline_expr)
+
+
+def templates_in_text(text: Column) -> Column:
+    """All calls of one text, parsed and rendered within the row.
+
+    Returns ``array<struct(arg_start, arg_len, malformed, sql, placeholders)>``
+    in text order. Used where a per-file answer is needed without exploding
+    (counting a model's templates, re-reading a rewritten model).
+    """
+    locs = F.filter(
+        F.transform(keyword_offsets(text), lambda a: locate_call_args(text, a)),
+        lambda loc: loc.open > 0,
+    )
+
+    def rendered(loc):
+        r = render_template(F.substring(text, loc.arg_start, loc.arg_len))
+        bad = loc.malformed | r.bad
+        return F.struct(
+            loc.arg_start.alias("arg_start"),
+            loc.arg_len.alias("arg_len"),
+            bad.alias("malformed"),
+            F.when(~bad, r.sql).alias("sql"),
+            F.when(~bad, r.placeholders).alias("placeholders"),
+        )
+
+    return F.transform(locs, rendered)
+
+
+def non_empty_templates(calls: Column) -> Column:
+    """The calls of ``templates_in_text`` with a complete, non-empty template."""
+    return F.filter(calls, lambda c: ~c.malformed & (c.sql != F.lit("")))

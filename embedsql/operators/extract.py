@@ -19,6 +19,7 @@ from embedsql.functions.mquery import KEYWORD, keyword_offsets, locate_call_args
 from embedsql.functions.sqltext import is_read_query
 from embedsql.functions.text import dir_indexes, dir_prefix, export_sql_file, path_parts
 from embedsql.operators.layout import resolve_report_roots
+from embedsql.runtime import materialize
 from embedsql.sources.repo import scan_model_files
 
 
@@ -168,6 +169,8 @@ def catalog_from_models(models: DataFrame, roots: DataFrame) -> DataFrame:
         .when(F.col("sql") == F.lit(""), F.lit("empty"))
         .when(~is_read_query(F.col("sql")), F.lit("not_read")),
     )
+    # Parsing is the expensive part and three branches below reuse it.
+    calls = materialize(calls)
     reads = dedupe_queries(calls.filter(F.col("_pre").isNull()))
     kept = reads.filter(F.col("kept"))
     clashing = (
