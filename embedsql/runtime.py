@@ -26,13 +26,24 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return d
 
 
+def has_checkpoint_dir(spark: SparkSession) -> bool:
+    try:
+        checkpoint_dir(spark)
+    except CheckpointDirMissing:
+        return False
+    return True
+
+
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and store it in the checkpoint folder.
+    """Compute ``df`` once and reuse it.
 
     Used where one expensive narrow result (such as the calls parsed from
     every model file) feeds several branches of a plan: without it each
-    branch would parse all files again. The stored copy also cuts the
-    lineage, so losing an executor later does not re-run the parsing.
+    branch would parse all files again. With a checkpoint folder the result
+    is stored there, which also cuts the lineage so that losing an executor
+    later does not re-run the parsing; without one it is cached on the
+    executors (lost blocks are recomputed from the lineage).
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    if has_checkpoint_dir(df.sparkSession):
+        return df.checkpoint(eager=True)
+    return df.persist()
