@@ -39,18 +39,19 @@ def keyword_offsets(text: Column) -> Column:
     """1-based positions of the character right after each keyword
     occurrence, in text order (occurrences cannot overlap)."""
     pieces = F.split(text, KEYWORD_RE, -1)
-    lengths = F.transform(pieces, lambda p: F.length(p))
-    n = F.size(pieces) - 1
     k = len(KEYWORD)
-    # offset_i = 1 + sum(len(piece_0..piece_{i-1})) + i * len(keyword)
-    return F.transform(
-        F.when(n >= 1, F.sequence(F.lit(1), n)).otherwise(F.array().cast("array<int>")),
-        lambda i: F.aggregate(
-            F.slice(lengths, 1, i), F.lit(0), lambda acc, x: acc + x
-        )
-        + i * F.lit(k)
-        + F.lit(1),
+    # A running sum over the pieces: the keyword after piece i ends at
+    # 1 + len(piece_0..piece_i) + (i + 1) * len(keyword). The last piece
+    # follows no keyword.
+    sums = F.aggregate(
+        pieces,
+        F.struct(F.lit(0).alias("end"), F.array().cast("array<int>").alias("offs")),
+        lambda acc, p: F.struct(
+            (acc.end + F.length(p) + F.lit(k)).alias("end"),
+            F.concat(acc.offs, F.array(acc.end + F.length(p) + F.lit(k) + F.lit(1))).alias("offs"),
+        ),
     )
+    return F.slice(sums.offs, F.lit(1), F.size(pieces) - 1)
 
 
 def locate_call_args(text: Column, after: Column) -> Column:

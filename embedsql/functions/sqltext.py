@@ -115,14 +115,19 @@ def referenced_tables(sql: Column) -> Column:
     return F.array_distinct(F.array_except(refs, ctes))
 
 
-def shingles(canonical: Column) -> Column:
+def word_tokens(canonical: Column) -> Column:
+    """Runs of non-space characters of a canonical form."""
+    return F.filter(F.split(canonical, " ", -1), lambda x: x != F.lit(""))
+
+
+def shingles(tokens: Column) -> Column:
     """Set of runs of three consecutive tokens (or the whole token list when
-    there are fewer than three), tokens being runs of non-space characters."""
-    toks = F.filter(F.split(canonical, " ", -1), lambda x: x != F.lit(""))
-    n = F.size(toks)
-    return F.when(n < 3, F.array(F.array_join(toks, " "))).otherwise(
+    there are fewer than three). Pass a column, not an expression: a lambda
+    re-evaluates what it references for every element."""
+    n = F.size(tokens)
+    return F.when(n < 3, F.array(F.array_join(tokens, " "))).otherwise(
         F.array_distinct(
-            F.transform(F.sequence(F.lit(1), n - 2), lambda i: F.array_join(F.slice(toks, i, 3), " "))
+            F.transform(F.sequence(F.lit(1), n - 2), lambda i: F.array_join(F.slice(tokens, i, 3), " "))
         )
     )
 
@@ -134,5 +139,6 @@ __all__ = [
     "placeholder_names",
     "referenced_tables",
     "shingles",
+    "word_tokens",
     "strip_leading_comments",
 ]

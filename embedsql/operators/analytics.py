@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from embedsql.functions.sqltext import canonical_sql, first_word, referenced_tables, shingles
+from embedsql.runtime import materialize
+from embedsql.functions.sqltext import canonical_sql, first_word, referenced_tables, shingles, word_tokens
 
 SHARED_STATUSES = ("ok", "duplicate", "collision")
 
@@ -184,11 +185,14 @@ def near_duplicate_templates(catalog: DataFrame, threshold_tenths: int = 9) -> D
     """
     t = threshold_tenths
     ok = catalog.filter(F.col("status") == "ok").select("workspace", "fingerprint", "sql")
+    # Each step in its own column, stored once: the shingle lambda would
+    # otherwise recompute the canonical form for every position.
     sets = (
         ok.groupBy("workspace", "fingerprint")
         .agg(F.min("sql").alias("sql"))
-        .select("workspace", "fingerprint", shingles(canonical_sql(F.col("sql"))).alias("sh"))
+        .select("workspace", "fingerprint", word_tokens(canonical_sql(F.col("sql"))).alias("toks"))
     )
+    sets = materialize(sets.select("workspace", "fingerprint", shingles(F.col("toks")).alias("sh")))
     members = sets.select("workspace", "fingerprint", F.explode("sh").alias("shingle"))
     freq = members.groupBy("workspace", "shingle").agg(F.count(F.lit(1)).alias("df"))
     ranked = members.join(freq, ["workspace", "shingle"])
@@ -230,8 +234,6 @@ def shared_query_clusters(catalog: DataFrame, max_rounds: int = 100) -> DataFram
     Columns: workspace, report, component_workspace, component_report,
     component_size.
     """
-    from embedsql.runtime import materialize
-
     edges = (
         catalog.filter(F.col("status").isin(*SHARED_STATUSES))
         .select(F.struct("workspace", "report").alias("node"), "fingerprint")
