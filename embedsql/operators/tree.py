@@ -172,3 +172,13 @@ def model_changed_after_extract(repo_files: DataFrame) -> DataFrame:
         .filter(F.col("modified_at") > F.col("newest_query_at"))
         .select("workspace", "query_dir", "model_path", "modified_at", "newest_query_at")
     )
+
+
+# Reference SQL (DuckDB) for crawler_repeats, over the table repo_files.
+CRAWLER_REPEATS_SQL = """
+SELECT workspace, path, count(*) AS n,
+       count(DISTINCT {'r': report, 's': size_bytes, 'm': modified_at, 'c': content}) = 1 AS identical
+FROM repo_files
+GROUP BY workspace, path
+HAVING count(*) > 1
+"""

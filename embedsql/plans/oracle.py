@@ -1,6 +1,16 @@
 """DuckDB SQL stating what some jobs return, over the same tables
-registered as views under their names. Used as independent checks."""
+registered as views under their names. Each statement lives beside the code
+of its job; this module only gathers them."""
 
 from __future__ import annotations
 
-ORACLE_SQL: dict[str, str] = {}
+from embedsql.operators.params import PARAM_REQUEST_VALIDATION_SQL
+from embedsql.operators.tree import CRAWLER_REPEATS_SQL
+from embedsql.streaming.commits import COMMIT_ACTIVITY_WINDOWS_SQL, LATE_COMMIT_REPORT_SQL
+
+ORACLE_SQL: dict[str, str] = {
+    "crawler_repeats": CRAWLER_REPEATS_SQL,
+    "late_commit_report": LATE_COMMIT_REPORT_SQL,
+    "commit_activity_windows": COMMIT_ACTIVITY_WINDOWS_SQL,
+    "param_request_validation": PARAM_REQUEST_VALIDATION_SQL,
+}
