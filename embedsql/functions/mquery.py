@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from embedsql.functions.text import WS, WS_CLASS, lit_re, strip_ws
+from embedsql.functions.text import WS, WS_CLASS, bind, lit_re, strip_ws
 
 KEYWORD = "Value.NativeQuery"
 KEYWORD_RE = r"Value\.NativeQuery"
@@ -38,20 +38,19 @@ def _is_unterminated(t: Column) -> Column:
 def keyword_offsets(text: Column) -> Column:
     """1-based positions of the character right after each keyword
     occurrence, in text order (occurrences cannot overlap)."""
-    pieces = F.split(text, KEYWORD_RE, -1)
     k = len(KEYWORD)
-    # A running sum over the pieces: the keyword after piece i ends at
-    # 1 + len(piece_0..piece_i) + (i + 1) * len(keyword). The last piece
-    # follows no keyword.
-    sums = F.aggregate(
-        pieces,
+    # A running sum over the pieces between keywords: the keyword after
+    # piece i ends at len(piece_0..piece_i) + (i + 1) * len(keyword). The
+    # last piece is followed by no keyword.
+    return F.aggregate(
+        F.split(text, KEYWORD_RE, -1),
         F.struct(F.lit(0).alias("end"), F.array().cast("array<int>").alias("offs")),
         lambda acc, p: F.struct(
             (acc.end + F.length(p) + F.lit(k)).alias("end"),
             F.concat(acc.offs, F.array(acc.end + F.length(p) + F.lit(k) + F.lit(1))).alias("offs"),
         ),
+        lambda acc: F.slice(acc.offs, F.lit(1), F.size(acc.offs) - 1),
     )
-    return F.slice(sums.offs, F.lit(1), F.size(pieces) - 1)
 
 
 def locate_call_args(text: Column, after: Column) -> Column:
@@ -107,23 +106,26 @@ def locate_call_args(text: Column, after: Column) -> Column:
             (acc.bad | (active & unterminated)).alias("bad"),
         )
 
-    res = F.aggregate(tokens, init, step)
-    ok = res.done & ~res.bad & (res.a0 >= 0) & (res.a1 >= 0)
-    return F.when(
-        open_pos > 0,
-        F.struct(
-            open_pos.alias("open"),
-            F.when(ok, open_pos + res.a0).alias("arg_start"),
-            F.when(ok, res.a1 - res.a0).alias("arg_len"),
+    def finish(acc):
+        ok = acc.done & ~acc.bad & (acc.a0 >= 0) & (acc.a1 >= 0)
+        return F.struct(
+            F.when(ok, acc.a0).alias("a0"),
+            F.when(ok, acc.a1 - acc.a0).alias("alen"),
             (~ok).alias("malformed"),
-        ),
-    ).otherwise(
-        F.struct(
-            F.lit(0).alias("open"),
-            F.lit(None).cast("int").alias("arg_start"),
-            F.lit(None).cast("int").alias("arg_len"),
-            F.lit(True).alias("malformed"),
         )
+
+    # With no "(" there is nothing to scan; an empty token list keeps the
+    # fold from walking the text.
+    scanned = F.when(open_pos > 0, tokens).otherwise(F.array().cast("array<string>"))
+    res = F.aggregate(scanned, init, step, finish)
+    return bind(
+        F.struct(open_pos.alias("open"), res.alias("r")),
+        lambda x: F.struct(
+            x.open.alias("open"),
+            F.when(x.open > 0, x.open + x.r.a0).alias("arg_start"),
+            F.when(x.open > 0, x.r.alen).alias("arg_len"),
+            ((x.open == 0) | x.r.malformed).alias("malformed"),
+        ),
     )
 
 
@@ -240,23 +242,26 @@ def encode_m_string(sql: Column, dynamic_pieces: Column, fenced: Column) -> Colu
             .otherwise(F.replace(t, F.lit('"'), F.lit('""')))
         )
 
-    body = F.array_join(F.transform(tokens, enc), "")
-    trimmed_end = F.when(body.endswith("\n"), F.substring(body, 1, F.length(body) - 1)).otherwise(body)
-    lines = F.when(body == F.lit(""), F.array().cast("array<string>")).otherwise(
-        F.split(trimmed_end, "\n", -1)
-    )
+    def to_lines(body):
+        trimmed_end = F.when(body.endswith("\n"), F.substring(body, 1, F.length(body) - 1)).otherwise(body)
+        return F.when(body == F.lit(""), F.array().cast("array<string>")).otherwise(F.split(trimmed_end, "\n", -1))
+
     tabs = "\t\t\t\t"
-    fenced_expr = F.concat(
-        F.lit('"\n'),
-        F.array_join(F.transform(lines, lambda l: F.concat(F.lit(tabs), l)), "\n"),
-        F.lit("\n" + tabs + '"'),
-    )
-    inline_expr = F.concat(
-        F.lit('"#(lf)'),
-        F.array_join(F.transform(lines, lambda l: F.regexp_replace(l, lit_re(f"{WS_CLASS}+\\z"), F.lit(""))), "#(lf)"),
-        F.lit('#(lf)"'),
-    )
-    return F.when(fenced, fenced_expr).otherwise(inline_expr)
+
+    def style(lines):
+        fenced_expr = F.concat(
+            F.lit('"\n'),
+            F.array_join(F.transform(lines, lambda l: F.concat(F.lit(tabs), l)), "\n"),
+            F.lit("\n" + tabs + '"'),
+        )
+        inline_expr = F.concat(
+            F.lit('"#(lf)'),
+            F.array_join(F.transform(lines, lambda l: F.regexp_replace(l, lit_re(f"{WS_CLASS}+\\z"), F.lit(""))), "#(lf)"),
+            F.lit('#(lf)"'),
+        )
+        return F.when(fenced, fenced_expr).otherwise(inline_expr)
+
+    return bind(bind(F.array_join(F.transform(tokens, enc), ""), to_lines), style)
 
 
 def templates_in_text(text: Column) -> Column:
@@ -272,15 +277,17 @@ def templates_in_text(text: Column) -> Column:
     )
 
     def rendered(loc):
-        r = render_template(F.substring(text, loc.arg_start, loc.arg_len))
-        bad = loc.malformed | r.bad
-        return F.struct(
-            loc.arg_start.alias("arg_start"),
-            loc.arg_len.alias("arg_len"),
-            bad.alias("malformed"),
-            F.when(~bad, r.sql).alias("sql"),
-            F.when(~bad, r.placeholders).alias("placeholders"),
-        )
+        def build(r):
+            bad = loc.malformed | F.coalesce(r.bad, F.lit(True))
+            return F.struct(
+                loc.arg_start.alias("arg_start"),
+                loc.arg_len.alias("arg_len"),
+                bad.alias("malformed"),
+                F.when(~bad, r.sql).alias("sql"),
+                F.when(~bad, r.placeholders).alias("placeholders"),
+            )
+
+        return bind(render_template(F.substring(text, loc.arg_start, loc.arg_len)), build)
 
     return F.transform(locs, rendered)
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from embedsql.functions.text import WS_CLASS, lit_re, lstrip_ws, strip_ws
+from embedsql.functions.text import WS_CLASS, bind, lit_re, lstrip_ws, strip_ws
 
 # Leading white space, then any number of "-- comment<LF>" or
 # "/* comment */ <white space>" blocks.
@@ -28,8 +28,7 @@ def strip_leading_comments(sql: Column) -> Column:
 def is_read_query(sql: Column) -> Column:
     """A plain prefix test: the text after leading comments starts with
     ``select`` or ``with`` (any case)."""
-    rest = strip_leading_comments(sql)
-    return rest.startswith("select") | rest.startswith("with")
+    return bind(strip_leading_comments(sql), lambda rest: rest.startswith("select") | rest.startswith("with"))
 
 
 def first_word(sql: Column) -> Column:

@@ -20,6 +20,16 @@ WS_CLASS = f"[{WS}]"
 WORD = r"\p{L}\p{N}_"
 
 
+def bind(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` as a lambda variable.
+
+    Interpreted expressions (higher-order functions) get no common
+    subexpression elimination, so an expensive value used several times in
+    one expression would otherwise be computed once per use.
+    """
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
 def lit_re(pattern: str) -> Column:
     """A regular expression as a literal column (avoids SQL escaping rules)."""
     return F.lit(pattern)

@@ -69,7 +69,7 @@ def find_calls(models: DataFrame, keep: list[str] | None = None) -> DataFrame:
 def add_templates(calls: DataFrame) -> DataFrame:
     """Render each call's argument: adds ``sql`` and ``placeholders``; an
     unterminated literal turns ``malformed`` on and leaves ``sql`` null."""
-    r = calls.withColumn("_r", F.when(~F.col("malformed"), render_template(F.col("m_arg"))))
+    r = calls.withColumn("_r", render_template(F.col("m_arg")))
     return r.select(
         *[c for c in calls.columns if c != "malformed"],
         F.col("_r.sql").alias("sql"),
