@@ -27,6 +27,8 @@ RENDER_TOKEN_RE = (
 )
 
 OPENERS = ["(", "[", "{"]
+# Characters scanned after "(" before falling back to the rest of the text.
+SCAN_WINDOW = 8192
 CLOSERS = [")", "]", "}"]
 
 
@@ -64,7 +66,6 @@ def locate_call_args(text: Column, after: Column) -> Column:
     and nothing inside strings counts.
     """
     open_pos = F.call_function("locate", F.lit("("), text, after)
-    tokens = F.regexp_extract_all(F.substring(text, open_pos, 1 << 30), lit_re(CALL_TOKEN_RE), 0)
     init = F.struct(
         F.lit(0).alias("pos"),
         F.lit(0).alias("depth"),
@@ -112,12 +113,20 @@ def locate_call_args(text: Column, after: Column) -> Column:
             F.when(ok, acc.a0).alias("a0"),
             F.when(ok, acc.a1 - acc.a0).alias("alen"),
             (~ok).alias("malformed"),
+            (acc.done & ~acc.bad).alias("closed"),
         )
 
-    # With no "(" there is nothing to scan; an empty token list keeps the
-    # fold from walking the text.
-    scanned = F.when(open_pos > 0, tokens).otherwise(F.array().cast("array<string>"))
-    res = F.aggregate(scanned, init, step, finish)
+    def scan(length):
+        # With no "(" there is nothing to scan; an empty token list keeps
+        # the fold from walking the text.
+        tokens = F.regexp_extract_all(F.substring(text, open_pos, length), lit_re(CALL_TOKEN_RE), 0)
+        scanned = F.when(open_pos > 0, tokens).otherwise(F.array().cast("array<string>"))
+        return F.aggregate(scanned, init, step, finish)
+
+    # Most calls close within a few kilobytes of their "(": scan a window
+    # first and read on to the end of the text only when the call has not
+    # closed inside it (a result that closed inside the window is final).
+    res = bind(scan(SCAN_WINDOW), lambda w: F.when(w.closed, w).otherwise(scan(1 << 30)))
     return bind(
         F.struct(open_pos.alias("open"), res.alias("r")),
         lambda x: F.struct(

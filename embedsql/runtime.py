@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -45,5 +46,10 @@ def materialize(df: DataFrame) -> DataFrame:
     executors (lost blocks are recomputed from the lineage).
     """
     if has_checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
-    return df.persist()
+        # Cache while the checkpoint is written: without it the checkpoint
+        # job would compute the plan a second time.
+        cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+        stored = cached.checkpoint(eager=True)
+        cached.unpersist()
+        return stored
+    return df.persist(StorageLevel.MEMORY_AND_DISK)

@@ -27,6 +27,9 @@ RENDER_CASES = [
     (f'// {NQ}(db, "SELECT 1", null)', ["SELECT 1"]),
     (f'{NQ}(db, "SELECT#(cr,lf)1", null)', ["SELECT#(cr,lf)1"]),
     (f'{NQ}(a, {NQ}(b, "SELECT 2", null), null)', ["{{Value.NativeQuery(b, \"SELECT 2\", null)}}", "SELECT 2"]),
+    # Arguments longer than the first scan window, with brackets and commas.
+    (f'{NQ}(db, "SELECT ' + "f(a, [b]), " * 2000 + '1", null)', ["SELECT " + "f(a, [b]), " * 2000 + "1"]),
+    (f'{NQ}(db, "SELECT ' + "x, " * 5000 + '1"', [None]),
 ]
 
 
