@@ -20,7 +20,7 @@ from embedsql.functions.sqltext import is_read_query
 from embedsql.functions.text import dir_indexes, dir_prefix, export_sql_file, path_parts
 from embedsql.operators.layout import resolve_report_roots
 from embedsql.runtime import materialize
-from embedsql.sources.repo import scan_model_files
+from embedsql.sources.repo import model_texts
 
 
 def mark_first(df: DataFrame, keys: list[str], order: Column, flag: str) -> DataFrame:
@@ -154,14 +154,20 @@ CATALOG_COLUMNS = ["workspace", "report", "query_dir", "path", "call_no", "sql",
 
 
 def catalog_from_models(models: DataFrame, roots: DataFrame) -> DataFrame:
-    """The catalog over already scanned model files and resolved roots.
+    """The catalog over model text rows (``model_texts`` or
+    ``scan_model_files``) and resolved roots.
 
     One row per call below a root, with the first status that applies:
     malformed, empty, not_read, duplicate, collision, ok. Keeps the
     ``placeholders`` column for downstream reports.
     """
-    calls = add_templates(find_calls(models, keep=["workspace", "report", "path", "stem"]))
-    calls = attach_roots(calls, roots).drop("root")
+    # Crawler copies of a file give identical calls: dropping repeated call
+    # rows here is what makes the input's copies count once, without ever
+    # shuffling file contents.
+    found = find_calls(models, keep=["workspace", "report", "path", "stem"]).dropDuplicates(
+        ["workspace", "path", "call_no"]
+    )
+    calls = attach_roots(add_templates(found), roots).drop("root")
     calls = calls.withColumn("sql_file", export_sql_file(F.col("stem"))).drop("stem", "m_arg", "arg_start", "arg_len")
     calls = calls.withColumn(
         "_pre",
@@ -199,7 +205,7 @@ def build_query_catalog(repo_files: DataFrame, report: str | None = None) -> Dat
     Columns: workspace, report, query_dir, path, call_no, sql, fingerprint,
     sql_file, status.
     """
-    models = scan_model_files(repo_files, report)
+    models = model_texts(repo_files, report)
     roots = resolve_report_roots(repo_files, report)
     return catalog_from_models(models, roots).select(*CATALOG_COLUMNS)
 

@@ -32,7 +32,7 @@ from embedsql.functions.sqltext import canonical_sql, is_read_query, placeholder
 from embedsql.functions.text import WS_CLASS, export_sql_file, lit_re, name_key, parent_dir, path_parts
 from embedsql.operators.layout import resolve_query_dirs
 from embedsql.runtime import materialize
-from embedsql.sources.repo import check_report, is_model_file, scan_model_files, scan_query_files
+from embedsql.sources.repo import check_report, is_model_file, model_texts, scan_model_files, scan_query_files
 
 _NOT_WORD = r"(?<![\p{L}\p{N}_])"
 # Declared names: after "table" or "query" and white space, or after "name:".
@@ -143,7 +143,9 @@ def match_all(repo_files: DataFrame, report: str | None = None) -> DataFrame:
     and the facts of the matched model."""
     check_report(repo_files, report)
     queries = sync_query_files(repo_files, report)
-    facts = materialize(model_facts(scan_model_files(repo_files, report)))
+    # Facts are computed per crawled row and copies removed afterwards, so
+    # model texts are never shuffled.
+    facts = materialize(model_facts(model_texts(repo_files, report)).dropDuplicates(["workspace", "model_path"]))
     parents = queries.select("workspace", "parent").distinct()
     by_export = _first_model_by(facts, parents, F.col("export_file"), "exact_model")
     by_key = _first_model_by(
@@ -222,7 +224,10 @@ def with_rewrite(encoded: DataFrame, models: DataFrame) -> DataFrame:
     second argument, and check that re-reading the new text gives back the
     query file's SQL (``safe``)."""
     texts = models.select("workspace", F.col("path").alias("model_path"), "text")
+    # Only the drifted models' texts are needed; the key list is small, so
+    # adaptive execution can broadcast it instead of shuffling every text.
     texts = texts.join(encoded.select("workspace", "model_path").distinct(), ["workspace", "model_path"], "left_semi")
+    texts = texts.dropDuplicates(["workspace", "model_path"])
     r = encoded.join(texts, ["workspace", "model_path"], "inner")
     replacement = F.concat(F.when(F.col("multiline"), F.lit("\n")).otherwise(F.lit(" ")), F.col("m_expr"))
     r = r.withColumn("new_text", F.overlay(F.col("text"), replacement, F.col("arg_start"), F.col("arg_len")))
@@ -248,7 +253,7 @@ SYNC_COLUMNS = ["workspace", "report", "sql_path", "model_path", "status", "new_
 def sync_from(repo_files: DataFrame, report: str | None = None) -> DataFrame:
     """All sync columns, including internals used by reports."""
     matched = match_all(repo_files, report)
-    models = scan_model_files(repo_files, report)
+    models = model_texts(repo_files, report)
     single = matched.filter(F.col("n_calls") == 1)
     last = single.groupBy("workspace", "model_path").agg(F.max(path_parts(F.col("sql_path"))).alias("_last"))
     matched = matched.join(last, ["workspace", "model_path"], "left").withColumn(
@@ -307,7 +312,8 @@ def unsynced_models(repo_files: DataFrame, matched: DataFrame) -> DataFrame:
     qdirs = resolve_query_dirs(repo_files).filter("syncable").select(
         "workspace", "report", "query_dir", parent_dir(F.col("query_dir")).alias("parent")
     )
-    facts = model_facts(scan_model_files(repo_files)).filter((F.col("n_calls") == 1) & F.col("model_is_read"))
+    facts = model_facts(model_texts(repo_files)).dropDuplicates(["workspace", "model_path"])
+    facts = facts.filter((F.col("n_calls") == 1) & F.col("model_is_read"))
     n = F.size("model_parts")
     expanded = facts.select(
         "workspace",

@@ -87,6 +87,21 @@ def is_model_file(path: Column, lower_case_only: bool = False) -> Column:
     return cond
 
 
+def model_texts(repo_files: DataFrame, report: str | None = None) -> DataFrame:
+    """Model files as text rows, crawler copies not yet removed.
+
+    The same columns as ``scan_model_files`` but without the shuffle that
+    removes exact copies: jobs that parse the text do it row by row and
+    remove copies from their much smaller results instead, so file
+    contents never cross the network.
+    """
+    check_report(repo_files, report)
+    files = limit_report(repo_files, report).filter(
+        F.col("content").isNotNull() & is_model_file(F.col("path"))
+    )
+    return _decoded(files.select("workspace", "report", "path", "content"))
+
+
 def scan_model_files(repo_files: DataFrame, report: str | None = None) -> DataFrame:
     """Model files as text rows.
 
@@ -99,7 +114,10 @@ def scan_model_files(repo_files: DataFrame, report: str | None = None) -> DataFr
     files = limit_report(repo_files, report).filter(
         F.col("content").isNotNull() & is_model_file(F.col("path"))
     )
-    files = distinct_files(files.select("workspace", "report", "path", "content"))
+    return _decoded(distinct_files(files.select("workspace", "report", "path", "content")))
+
+
+def _decoded(files: DataFrame) -> DataFrame:
     text, valid = decode_lossy(F.col("content"))
     name = file_name(F.col("path"))
     return files.select(
