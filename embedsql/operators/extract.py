@@ -205,7 +205,7 @@ def build_query_catalog(repo_files: DataFrame, report: str | None = None) -> Dat
     Columns: workspace, report, query_dir, path, call_no, sql, fingerprint,
     sql_file, status.
     """
-    models = model_texts(repo_files, report)
+    models = model_texts(repo_files, report, keyword=KEYWORD)
     roots = resolve_report_roots(repo_files, report)
     return catalog_from_models(models, roots).select(*CATALOG_COLUMNS)
 

@@ -145,7 +145,7 @@ def match_all(repo_files: DataFrame, report: str | None = None) -> DataFrame:
     queries = sync_query_files(repo_files, report)
     # Facts are computed per crawled row and copies removed afterwards, so
     # model texts are never shuffled.
-    facts = materialize(model_facts(model_texts(repo_files, report)).dropDuplicates(["workspace", "model_path"]))
+    facts = materialize(model_facts(model_texts(repo_files, report, keyword=KEYWORD)).dropDuplicates(["workspace", "model_path"]))
     parents = queries.select("workspace", "parent").distinct()
     by_export = _first_model_by(facts, parents, F.col("export_file"), "exact_model")
     by_key = _first_model_by(
@@ -253,7 +253,7 @@ SYNC_COLUMNS = ["workspace", "report", "sql_path", "model_path", "status", "new_
 def sync_from(repo_files: DataFrame, report: str | None = None) -> DataFrame:
     """All sync columns, including internals used by reports."""
     matched = match_all(repo_files, report)
-    models = model_texts(repo_files, report)
+    models = model_texts(repo_files, report, keyword=KEYWORD)
     single = matched.filter(F.col("n_calls") == 1)
     last = single.groupBy("workspace", "model_path").agg(F.max(path_parts(F.col("sql_path"))).alias("_last"))
     matched = matched.join(last, ["workspace", "model_path"], "left").withColumn(
@@ -312,7 +312,7 @@ def unsynced_models(repo_files: DataFrame, matched: DataFrame) -> DataFrame:
     qdirs = resolve_query_dirs(repo_files).filter("syncable").select(
         "workspace", "report", "query_dir", parent_dir(F.col("query_dir")).alias("parent")
     )
-    facts = model_facts(model_texts(repo_files)).dropDuplicates(["workspace", "model_path"])
+    facts = model_facts(model_texts(repo_files, keyword=KEYWORD)).dropDuplicates(["workspace", "model_path"])
     facts = facts.filter((F.col("n_calls") == 1) & F.col("model_is_read"))
     n = F.size("model_parts")
     expanded = facts.select(

@@ -21,6 +21,7 @@ from embedsql.operators.layout import resolve_query_dirs, resolve_report_roots
 from embedsql.operators.summary import summarize_run
 from embedsql.runtime import materialize
 from embedsql.sinks.files import apply_to_tree, changed_file_actions, query_catalog_actions
+from embedsql.functions.mquery import KEYWORD
 from embedsql.sources.repo import model_texts, read_table, scan_model_files, scan_query_files
 
 
@@ -29,7 +30,7 @@ def _repo(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _catalog_full(repo: DataFrame) -> DataFrame:
-    return X.catalog_from_models(model_texts(repo), resolve_report_roots(repo))
+    return X.catalog_from_models(model_texts(repo, keyword=KEYWORD), resolve_report_roots(repo))
 
 
 # ---- scans and layout ---------------------------------------------------------
@@ -55,7 +56,7 @@ def run_resolve_query_dirs(spark, tables_dir):
 def _unique_calls(repo: DataFrame, keep: list[str]) -> DataFrame:
     """Calls of every crawled model row; copies of a file give identical
     rows, removed here instead of shuffling the file texts."""
-    return X.find_calls(model_texts(repo), keep=keep).dropDuplicates(["workspace", "path", "call_no"])
+    return X.find_calls(model_texts(repo, keyword=KEYWORD), keep=keep).dropDuplicates(["workspace", "path", "call_no"])
 
 
 def run_extract_native_queries(spark, tables_dir):
@@ -104,7 +105,7 @@ def run_extract_query_catalog(spark, tables_dir):
 def run_write_query_catalog(spark, tables_dir):
     repo = _repo(spark, tables_dir)
     roots = resolve_report_roots(repo)
-    catalog = X.catalog_from_models(model_texts(repo), roots)
+    catalog = X.catalog_from_models(model_texts(repo, keyword=KEYWORD), roots)
     return query_catalog_actions(catalog, roots, repo)
 
 
@@ -215,7 +216,7 @@ def run_encode_queries(spark, tables_dir):
 def run_rewrite_models(spark, tables_dir):
     repo = _repo(spark, tables_dir)
     encoded = S.with_encoding(S.with_drift(S.match_all(repo)))
-    return S.rewrite_models(encoded, model_texts(repo))
+    return S.rewrite_models(encoded, model_texts(repo, keyword=KEYWORD))
 
 
 def run_sync_query_sources(spark, tables_dir):
@@ -258,7 +259,7 @@ def changes_to_write(repo: DataFrame) -> DataFrame:
     """New texts from sync (updated models) and format (formatted query
     files), with each file's current text as those jobs read it."""
     sync = S.sync_query_sources(repo).filter(F.col("status") == "updated")
-    models = model_texts(repo).select("workspace", F.col("path").alias("model_path"), "text")
+    models = model_texts(repo, keyword=KEYWORD).select("workspace", F.col("path").alias("model_path"), "text")
     models = models.join(sync.select("workspace", "model_path"), ["workspace", "model_path"], "left_semi")
     models = models.dropDuplicates(["workspace", "model_path"])
     from_sync = sync.join(models, ["workspace", "model_path"]).select(
@@ -288,7 +289,7 @@ def run_summarize_run(spark, tables_dir):
 def run_resync_after_extract(spark, tables_dir):
     repo = _repo(spark, tables_dir)
     roots = resolve_report_roots(repo)
-    actions = query_catalog_actions(X.catalog_from_models(model_texts(repo), roots), roots, repo)
+    actions = query_catalog_actions(X.catalog_from_models(model_texts(repo, keyword=KEYWORD), roots), roots, repo)
     new_tree = materialize(apply_to_tree(repo, actions))
     written = actions.filter(F.col("action") == "written").select("workspace", F.col("path").alias("sql_path"))
     synced = S.sync_query_sources(new_tree).join(written, ["workspace", "sql_path"], "inner")

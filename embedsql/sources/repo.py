@@ -87,19 +87,36 @@ def is_model_file(path: Column, lower_case_only: bool = False) -> Column:
     return cond
 
 
-def model_texts(repo_files: DataFrame, report: str | None = None) -> DataFrame:
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-partition by ``keys`` when the input arrives in fewer partitions
+    than the session has cores (a small table stored as one file), since
+    the text parsing that follows is CPU-heavy per row. Large inputs already
+    arrive in many splits and are left as they are: no shuffle is added."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores * 2, *keys)
+
+
+def model_texts(repo_files: DataFrame, report: str | None = None, keyword: str | None = None) -> DataFrame:
     """Model files as text rows, crawler copies not yet removed.
 
     The same columns as ``scan_model_files`` but without the shuffle that
     removes exact copies: jobs that parse the text do it row by row and
     remove copies from their much smaller results instead, so file
-    contents never cross the network.
+    contents are not shuffled for that. With ``keyword``, files whose bytes
+    are valid UTF-8 and do not contain it are dropped before decoding (a
+    file with invalid bytes is kept: dropping a byte can join a keyword).
     """
     check_report(repo_files, report)
     files = limit_report(repo_files, report).filter(
         F.col("content").isNotNull() & is_model_file(F.col("path"))
     )
-    return _decoded(files.select("workspace", "report", "path", "content"))
+    if keyword is not None:
+        raw = F.col("content").cast("string")
+        files = files.filter(raw.contains(keyword) | ~F.is_valid_utf8(raw))
+    files = spread(files.select("workspace", "report", "path", "content"), "workspace", "path")
+    return _decoded(files)
 
 
 def scan_model_files(repo_files: DataFrame, report: str | None = None) -> DataFrame:
@@ -114,7 +131,8 @@ def scan_model_files(repo_files: DataFrame, report: str | None = None) -> DataFr
     files = limit_report(repo_files, report).filter(
         F.col("content").isNotNull() & is_model_file(F.col("path"))
     )
-    return _decoded(distinct_files(files.select("workspace", "report", "path", "content")))
+    files = spread(files.select("workspace", "report", "path", "content"), "workspace", "path")
+    return _decoded(distinct_files(files))
 
 
 def _decoded(files: DataFrame) -> DataFrame:
