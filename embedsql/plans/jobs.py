@@ -290,7 +290,7 @@ def run_resync_after_extract(spark, tables_dir):
     repo = _repo(spark, tables_dir)
     roots = resolve_report_roots(repo)
     actions = query_catalog_actions(X.catalog_from_models(model_texts(repo, keyword=KEYWORD), roots), roots, repo)
-    new_tree = materialize(apply_to_tree(repo, actions))
+    new_tree = apply_to_tree(repo, actions)
     written = actions.filter(F.col("action") == "written").select("workspace", F.col("path").alias("sql_path"))
     synced = S.sync_query_sources(new_tree).join(written, ["workspace", "sql_path"], "inner")
     holds = F.col("status").isin("unchanged", "superseded", "ambiguous")
@@ -332,7 +332,7 @@ def onboard_merchant_reports(repo: DataFrame, requests: DataFrame, envs: DataFra
     actions = updates.select(
         "workspace", "path", F.lit("written").alias("action"), F.col("new_text").alias("content")
     )
-    new_tree = materialize(apply_to_tree(repo, actions))
+    new_tree = apply_to_tree(repo, actions)
     changed = updates.select("workspace", "report").distinct().withColumn("params_changed", F.lit(True))
     synced = S.sync_query_sources(new_tree)
     return synced.join(changed, ["workspace", "report"], "left").select(
