@@ -252,7 +252,9 @@ SYNC_COLUMNS = ["workspace", "report", "sql_path", "model_path", "status", "new_
 
 def sync_from(repo_files: DataFrame, report: str | None = None) -> DataFrame:
     """All sync columns, including internals used by reports."""
-    matched = match_all(repo_files, report)
+    # Four branches below start from the matches; store them once (small
+    # rows, no file text).
+    matched = materialize(match_all(repo_files, report))
     models = model_texts(repo_files, report, keyword=KEYWORD)
     single = matched.filter(F.col("n_calls") == 1)
     last = single.groupBy("workspace", "model_path").agg(F.max(path_parts(F.col("sql_path"))).alias("_last"))
