@@ -32,7 +32,7 @@ from embedsql.functions.sqltext import canonical_sql, is_read_query, placeholder
 from embedsql.functions.text import WS_CLASS, export_sql_file, lit_re, name_key, parent_dir, path_parts
 from embedsql.operators.layout import resolve_query_dirs
 from embedsql.runtime import materialize
-from embedsql.sources.repo import check_report, is_model_file, model_texts, scan_model_files, scan_query_files
+from embedsql.sources.repo import check_report, is_model_file, model_texts, scan_query_files
 
 _NOT_WORD = r"(?<![\p{L}\p{N}_])"
 # Declared names: after "table" or "query" and white space, or after "name:".

@@ -16,9 +16,6 @@ from embedsql.sources.repo import (
     scan_query_files,
 )
 
-TREE_COLUMNS = ["workspace", "path", "report", "size_bytes", "modified_at", "content"]
-
-
 def quarantine_unreadable_files(repo_files: DataFrame) -> DataFrame:
     """Model and query files the jobs cannot read faithfully, one row per
     reason: no_content, invalid_utf8, size_mismatch.
