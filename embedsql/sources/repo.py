@@ -92,8 +92,13 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     than the session has cores (a small table stored as one file), since
     the text parsing that follows is CPU-heavy per row. Large inputs already
     arrive in many splits and are left as they are: no shuffle is added."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (remote clients) keep the input as is.
+        return df
+    if partitions >= cores:
         return df
     return df.repartition(cores * 2, *keys)
 
