@@ -14,7 +14,9 @@ from embedsql.llm.arrays import documents, map_slices, store
 #: Labelled documents used for training, at most.
 TRAINING_DOCUMENTS = 20_000
 #: Standard deviations by which a feature must be over-represented in bad documents.
-SIGNIFICANCE = 5.0
+SIGNIFICANCE = 6.0
+#: Share of bad documents among those with a feature that counts as evidence.
+PRECISION = 0.9
 #: Documents that a site's parent counts for in the site's own rate.
 PRIOR_WEIGHT = 20.0
 
@@ -60,7 +62,8 @@ def learn(docs: DataFrame, labels: DataFrame) -> tuple[dict[int, float], float]:
     rate = bad_n / n
     excess = (F.col("bad") - F.col("n") * rate) / F.sqrt(F.col("n") * rate * (1 - rate))
     weight = F.log(((F.col("bad") + 0.5) / bad_n) / ((F.col("n") - F.col("bad") + 0.5) / (n - bad_n)))
-    marks = counts.filter("feature <> 0").filter(excess > SIGNIFICANCE).withColumn("weight", weight).filter("weight > 2")
+    marks = counts.filter("feature <> 0").filter(excess > SIGNIFICANCE).filter(F.col("bad") > PRECISION * F.col("n"))
+    marks = marks.withColumn("weight", weight)
     weights = {r["feature"]: r["weight"] for r in marks.select("feature", "weight").toLocalIterator()}
     return weights, float(np.log(rate / (1 - rate)))
 
