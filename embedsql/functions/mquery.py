@@ -226,7 +226,7 @@ def is_fenced_source(text: Column) -> Column:
 
 # A placeholder naming an identifier, with optional spaces inside the braces.
 IDENT_PLACEHOLDER_RE = r"^\{\{" + WS_CLASS + r"*([\p{L}_][\p{L}\p{N}_]*)" + WS_CLASS + r"*\}\}$"
-PLACEHOLDER_TOKEN_RE = r"(?s)\{\{.*?\}\}|[^{]+|\{"
+TEXT_TOKEN_RE = IDENT_PLACEHOLDER_RE[1:-1].replace("(", "(?:") + r"|[^{]+|\{"
 
 
 def encode_m_string(sql: Column, dynamic_pieces: Column, fenced: Column) -> Column:
@@ -238,8 +238,15 @@ def encode_m_string(sql: Column, dynamic_pieces: Column, fenced: Column) -> Colu
     inline style joins right-trimmed lines with ``#(lf)``. A final LF adds no
     empty line.
     """
-    tokens = F.regexp_extract_all(sql, lit_re(PLACEHOLDER_TOKEN_RE), 0)
     pieces = F.coalesce(dynamic_pieces, F.array().cast("array<string>"))
+    # The model's own pieces may hold braces, so they are looked for literally.
+    own = F.transform(
+        pieces,
+        lambda p: F.concat(
+            F.lit(r"\{\{" + WS_CLASS + r"*\Q"), F.replace(p, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E" + WS_CLASS + r"*\}\}|")
+        ),
+    )
+    tokens = F.regexp_extract_all(sql, F.concat(F.array_join(own, ""), F.lit(TEXT_TOKEN_RE)), F.lit(0))
 
     def enc(t):
         is_ph = t.startswith("{{") & t.endswith("}}") & (F.length(t) >= 4)

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from embedsql.functions.text import WS_CLASS, bind, lit_re, lstrip_ws, strip_ws
 
 # Leading white space, then any number of "-- comment<LF>" or
-# "/* comment */ <white space>" blocks.
-LEADING_COMMENTS_RE = r"(?s)^" + WS_CLASS + r"*(?:--[^\n]*\n|/\*.*?\*/" + WS_CLASS + r"*)*"
+# "/* comment */ <white space>" blocks. The group is possessive: otherwise
+# matching recurses once per comment and a long header overflows the stack.
+LEADING_COMMENTS_RE = r"(?s)^" + WS_CLASS + r"*(?:--[^\n]*\n|/\*.*?\*/" + WS_CLASS + r"*)*+"
 
 
 def strip_leading_comments(sql: Column) -> Column:

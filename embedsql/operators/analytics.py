@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from embedsql.operators.components import connected_components
 from embedsql.runtime import materialize
 from embedsql.functions.sqltext import canonical_sql, first_word, referenced_tables, shingles, word_tokens
 
@@ -221,38 +222,25 @@ def near_duplicate_templates(catalog: DataFrame, threshold_tenths: int = 9) -> D
     return scored.filter(F.col("similarity") * 10 >= t).select("workspace", "fingerprint_a", "fingerprint_b", "similarity")
 
 
-def shared_query_clusters(catalog: DataFrame, max_rounds: int = 100) -> DataFrame:
+def shared_query_clusters(catalog: DataFrame) -> DataFrame:
     """Connected components of reports linked by shared templates.
 
-    Min-label propagation over the bipartite graph of (workspace, report)
-    nodes and fingerprints: each round a fingerprint takes the smallest label
-    of its reports and each report the smallest label of its fingerprints.
-    Both steps are aggregates (a template shared by a huge number of reports
-    is pre-aggregated map-side). Rounds stop when no label changes; every
-    few rounds the labels are stored to cut the lineage.
+    Each report is linked to the smallest report of each of its templates, so
+    a template shared by very many reports makes one link for each of them.
 
     Columns: workspace, report, component_workspace, component_report,
     component_size.
     """
-    edges = (
+    uses = (
         catalog.filter(F.col("status").isin(*SHARED_STATUSES))
         .select(F.struct("workspace", "report").alias("node"), "fingerprint")
         .distinct()
     )
-    edges = materialize(edges)
-    labels = edges.select("node").distinct().withColumn("label", F.col("node"))
-    for i in range(max_rounds):
-        fp_label = edges.join(labels, "node").groupBy("fingerprint").agg(F.min("label").alias("fl"))
-        new = (
-            edges.join(fp_label, "fingerprint")
-            .groupBy("node")
-            .agg(F.min("fl").alias("label"))
-        )
-        new = materialize(new)
-        changed = new.join(labels.withColumnRenamed("label", "old"), "node").filter(F.col("label") != F.col("old"))
-        labels = new
-        if changed.limit(1).count() == 0:
-            break
+    uses = materialize(uses)
+    first = uses.groupBy("fingerprint").agg(F.min("node").alias("b"))
+    classes = connected_components(uses.join(first, "fingerprint").select(F.col("node").alias("a"), "b"))
+    labels = uses.select("node").distinct().join(classes, "node", "left")
+    labels = labels.select("node", F.coalesce("component", "node").alias("label"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     out = labels.join(sizes, "label")
     return out.select(

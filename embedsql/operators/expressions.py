@@ -9,6 +9,8 @@ one round per chain length, until a round adds nothing.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -65,7 +67,7 @@ def direct_references(blocks: DataFrame) -> DataFrame:
     return by_token.unionByName(by_search).filter(F.col("src") != F.col("dst")).distinct()
 
 
-def expression_dependency_closure(models: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def expression_dependency_closure(models: DataFrame) -> DataFrame:
     """Every expression each expression depends on, directly or through
     others, with the shortest chain length.
 
@@ -76,7 +78,7 @@ def expression_dependency_closure(models: DataFrame, max_rounds: int = 1000) ->
     keys = ["workspace", "path", "src", "dst"]
     found = edges.withColumn("depth", F.lit(1))
     frontier = found
-    for depth in range(2, max_rounds + 2):
+    for depth in itertools.count(2):
         step = (
             frontier.select("workspace", "path", "src", F.col("dst").alias("mid"))
             .join(edges.select("workspace", "path", F.col("src").alias("mid"), "dst"), ["workspace", "path", "mid"])
