@@ -16,6 +16,9 @@ SHINGLE = 5
 BANDS, ROWS = 30, 5
 DARTS = BANDS * ROWS
 SIMILARITY = 0.8
+#: Estimated similarity from which a pair is compared exactly: four standard
+#: errors of the estimate below SIMILARITY.
+LIKELY = SIMILARITY - 4 * math.sqrt(SIMILARITY * (1 - SIMILARITY) / DARTS)
 FIRST_SPAN = 2.0**-12
 
 
@@ -94,19 +97,46 @@ def sign(docs: DataFrame) -> DataFrame:
     return map_slices(documents(docs), run, "doc_id long, signature array<int>, bands array<long>")
 
 
+def shingle_lists(docs: DataFrame) -> DataFrame:
+    """doc_id and the hashes of all its shingles."""
+
+    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
+        element, text = shingles(batch.column("text"))
+        ends = np.searchsorted(text, np.arange(batch.num_rows + 1)).astype(np.int32)
+        lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(element.view(np.int64)))
+        return pa.RecordBatch.from_arrays([batch.column("doc_id"), lists], ["doc_id", "shingles"])
+
+    return map_slices(documents(docs), run, "doc_id long, shingles array<long>")
+
+
+def similar(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose exact weighted Jaccard similarity is 0.8 or more.
+    Only texts that occur in a pair are read again."""
+    named = store(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
+    lists = store(shingle_lists(docs.join(named, "doc_id", "left_semi")))
+    left = lists.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x"))
+    right = lists.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y"))
+    shared = F.size(F.array_intersect("x", "y"))
+    close = shared >= SIMILARITY * (F.size("x") + F.size("y") - shared)
+    return pairs.join(left, "a").join(right, "b").filter(close).select("a", "b")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Class of each document: class_id is the smallest doc_id that links of
-    an estimated weighted Jaccard similarity of 0.8 or more lead to.
+    a weighted Jaccard similarity of 0.8 or more lead to.
 
     Rows of one signature are one node. In each band, nodes are compared with
-    its first and its last node, never all with all. Null and empty texts are
-    alike and form one class; repeated rows give one row each; other columns
-    are left out.
+    two of them, never all with all; which two differs from band to band, so
+    that each node of a large group meets many others. Signatures pick the
+    likely pairs, their shingles decide. Null and empty texts are alike and
+    form one class; repeated rows give one row each; other columns are left
+    out.
     """
     signed = store(sign(docs).withColumn("code", F.xxhash64("signature")))
     nodes = store(signed.groupBy("code").agg(F.min("doc_id").alias("node"), F.first("signature").alias("signature"), F.first("bands").alias("bands")))
     banded = nodes.select("node", F.explode("bands").alias("band"))
-    ends = banded.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low < high")
+    order = F.struct(F.xxhash64("band", "node"), "node")
+    ends = banded.groupBy("band").agg(F.min(order)["node"].alias("low"), F.max(order)["node"].alias("high")).filter("low <> high")
     pairs = (
         banded.join(ends, "band")
         .select("node", F.explode(F.array("low", "high")).alias("other"))
@@ -117,8 +147,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     left = nodes.select(F.col("node").alias("a"), F.col("signature").alias("x"))
     right = nodes.select(F.col("node").alias("b"), F.col("signature").alias("y"))
     same = F.aggregate(F.zip_with("x", "y", lambda x, y: (x == y).cast("int")), F.lit(0), lambda n, e: n + e)
-    links = pairs.join(left, "a").join(right, "b").filter(same >= SIMILARITY * DARTS).select("a", "b")
-    classes = connected_components(links)
+    likely = pairs.join(left, "a").join(right, "b").filter(same >= LIKELY * DARTS).select("a", "b")
+    classes = connected_components(similar(docs, store(likely)))
     named = (
         nodes.select("code", "node")
         .join(classes, "node", "left")

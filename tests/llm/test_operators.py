@@ -162,6 +162,34 @@ def test_near_duplicates(spark):
     assert out == {0: 0, 1: 0, 2: 0, 3: 0, 4: 4, 5: 5, 6: 6, 7: 6, 8: 8, 9: 8}
 
 
+def test_near_duplicate_links_are_exact(spark):
+    """Families whose similarity lies close on both sides of the limit."""
+    texts = []
+    for family in range(12):
+        base = prose(100 + family, 200).split()
+        for copy in range(5):
+            dice = random.Random(1000 * family + copy)
+            own = list(base)
+            for place in dice.sample(range(200), family // 2 + 1):
+                own[place] = f"new{copy}x{place}"
+            texts.append(" ".join(own))
+
+    def runs(text):
+        words = text.split()
+        return {tuple(words[i : i + 5]) for i in range(len(words) - 4)}
+
+    sets = [runs(t) for t in texts]
+    expected = list(range(len(texts)))
+    for b in range(len(texts)):
+        for a in range(b):
+            if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]) and expected[a] != expected[b]:
+                low, high = sorted((expected[a], expected[b]))
+                expected = [low if x == high else x for x in expected]
+    assert 12 < len(set(expected)) < len(texts)
+    out = {r.doc_id: r.class_id for r in near_dedup.near_duplicates(table(spark, texts)).collect()}
+    assert [out[i] for i in range(len(texts))] == expected
+
+
 def test_signatures_estimate_weighted_similarity():
     a = prose(21, 600).split()
     b = a[:480] + prose(22, 120).split()
