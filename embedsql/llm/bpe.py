@@ -19,6 +19,8 @@ import pyarrow.compute as pc
 import regex
 
 NO_MERGE = np.int32(2**31 - 1)
+#: Units whose ids a Python worker remembers.
+KNOWN_UNITS = 600_000
 BYTE_PIECES = regex.compile(
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
@@ -52,6 +54,7 @@ class Vocabulary:
         self.order = np.argsort(keys, kind="stable").astype(np.int32)
         self.keys = keys[self.order]
         self.merged = np.array([vocab[a + b] for a, b in merges], np.int32)
+        self._forget()
         self.tokens = [""] * (max(*vocab.values(), *self.special.values()) + 1)
         for token, i in [*vocab.items(), *self.special.items()]:
             self.tokens[i] = token
@@ -127,6 +130,25 @@ class Vocabulary:
             offsets = np.r_[0, np.cumsum(sizes)]
         return ids.astype(np.int64), offsets[counts]
 
+    def _forget(self) -> None:
+        self.known: dict[str, int] = {}
+        self.known_ids, self.known_offsets = np.zeros(0, np.int64), np.zeros(1, np.int64)
+
+    def encode_again(self, units: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids and offsets of all remembered byte-level units, and which of
+        them each given unit is. Most units return from slice to slice, so
+        only the new ones are encoded."""
+        new = [u for u in units if u not in self.known]
+        if len(self.known) + len(new) > KNOWN_UNITS:
+            self._forget()
+            new = list(dict.fromkeys(units))
+        ids, offsets = self.encode_units(new, BYTE_PIECES.findall)
+        self.known.update(zip(new, range(len(self.known_offsets) - 1, len(self.known_offsets) - 1 + len(new))))
+        self.known_ids = np.r_[self.known_ids, ids]
+        self.known_offsets = np.r_[self.known_offsets, self.known_offsets[-1] + offsets[1:]]
+        place = np.fromiter(map(self.known.__getitem__, units), np.int64, len(units))
+        return self.known_ids, self.known_offsets, place
+
 
 @functools.lru_cache(maxsize=2)
 def vocabulary(path: str) -> Vocabulary:

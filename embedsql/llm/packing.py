@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from embedsql.llm.arrays import documents, map_slices, store
-from embedsql.llm.bpe import BYTE_PIECES, gather, spaced_units, vocabulary, vocabulary_path
+from embedsql.llm.bpe import gather, spaced_units, vocabulary, vocabulary_path
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 GROUP_PIECES = 50_000
@@ -73,11 +73,14 @@ def token_pieces(docs: DataFrame, vocabulary_file: str, capacity: int, separator
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         units, at, starts = spaced_units(batch.column("text"))
-        ids, offsets = vocabulary(vocabulary_file).encode_units(units, BYTE_PIECES.findall)
-        ids = ids.astype("<u4")
+        ids, offsets, place = vocabulary(vocabulary_file).encode_again(units)
+        at = place[at]
+        ends = np.r_[0, np.cumsum(np.diff(offsets)[at])][starts]
+        tokens = gather(ids, offsets, at).astype("<u4")
+        tokens = np.insert(tokens, ends[1:], separator)
         rows = []
         for k, doc in enumerate(batch.column("doc_id").to_pylist()):
-            own = np.append(gather(ids, offsets, at[starts[k] : starts[k + 1]]), np.uint32(separator)).astype("<u4")
+            own = tokens[ends[k] + k : ends[k + 1] + k + 1]
             start, end = 0, len(own) % capacity or capacity
             for piece in range(-(-len(own) // capacity)):
                 rows.append((doc, piece, start, end - start, zlib.crc32(own[start:end].tobytes())))
