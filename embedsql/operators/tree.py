@@ -16,6 +16,7 @@ from embedsql.sources.repo import (
     scan_query_files,
 )
 
+
 def quarantine_unreadable_files(repo_files: DataFrame) -> DataFrame:
     """Model and query files the jobs cannot read faithfully, one row per
     reason: no_content, invalid_utf8, size_mismatch.
@@ -23,7 +24,6 @@ def quarantine_unreadable_files(repo_files: DataFrame) -> DataFrame:
     Columns: workspace, path, reason.
     """
     files = repo_files.filter(is_model_file(F.col("path")) | F.col("path").endswith(".sql"))
-    files = distinct_files(files.select("workspace", "path", "size_bytes", "content"))
     reasons = F.filter(
         F.array(
             F.when(F.col("content").isNull(), F.lit("no_content")),
@@ -32,14 +32,16 @@ def quarantine_unreadable_files(repo_files: DataFrame) -> DataFrame:
         ),
         lambda r: r.isNotNull(),
     )
-    return files.select("workspace", "path", F.explode(reasons).alias("reason"))
+    # Copies are removed from the few short rows, so no content is shuffled.
+    return files.select("workspace", "path", F.explode(reasons).alias("reason")).distinct()
 
 
 def crawler_repeats(repo_files: DataFrame) -> DataFrame:
     """Files listed more than once, and whether all their rows are equal.
 
     Equality per column is decided with min = max and the null count, which
-    aggregates map-side without collecting the rows of a group.
+    aggregates map-side without collecting the rows of a group. Contents are
+    compared by their SHA-256, so they are not shuffled.
 
     Columns: workspace, path, n, identical.
     """
@@ -47,7 +49,8 @@ def crawler_repeats(repo_files: DataFrame) -> DataFrame:
     aggs = [F.count(F.lit(1)).alias("n")]
     for c in cols:
         aggs += [F.count(c).alias(f"_c_{c}"), F.min(c).alias(f"_lo_{c}"), F.max(c).alias(f"_hi_{c}")]
-    g = repo_files.groupBy("workspace", "path").agg(*aggs).filter(F.col("n") > 1)
+    files = repo_files.withColumn("content", F.sha2("content", 256))
+    g = files.groupBy("workspace", "path").agg(*aggs).filter(F.col("n") > 1)
     same = F.lit(True)
     for c in cols:
         same = same & (
@@ -144,10 +147,9 @@ def model_changed_after_extract(repo_files: DataFrame) -> DataFrame:
 
     Columns: workspace, query_dir, model_path, modified_at, newest_query_at.
     """
-    files = distinct_files(repo_files.select("workspace", "path", "modified_at", "content"))
     dirs = resolve_query_dirs(repo_files).filter("syncable").select("workspace", "query_dir")
     newest = (
-        files.filter(F.col("path").endswith(".sql"))
+        repo_files.filter(F.col("path").endswith(".sql"))
         .select("workspace", parent_dir(F.col("path")).alias("query_dir"), "modified_at")
         .join(dirs, ["workspace", "query_dir"], "left_semi")
         .groupBy("workspace", "query_dir")
@@ -155,9 +157,10 @@ def model_changed_after_extract(repo_files: DataFrame) -> DataFrame:
         .withColumn("parent", parent_dir(F.col("query_dir")))
     )
     text, _ = decode_lossy(F.col("content"))
-    models = files.filter(
+    models = repo_files.filter(
         F.col("content").isNotNull() & is_model_file(F.col("path"), lower_case_only=True)
     ).filter(text.contains(KEYWORD))
+    models = distinct_files(models.select("workspace", "path", "modified_at"))
     parts = path_parts(F.col("path"))
     n = F.size(parts)
     expanded = models.select(
