@@ -2,46 +2,97 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from embedsql.llm.arrays import store
+from embedsql.functions.text import bind
+from embedsql.llm.arrays import map_slices, store
 
 MIN_WORDS = 50
+PLACE = ["doc_id", "version", "line"]
 
 
-def repeated_runs(lines: DataFrame, min_words: int) -> DataFrame:
-    """Places (doc_id, line, size) where a run of lines starts that stands
-    earlier in the corpus too.
+def shortest_runs(words: np.ndarray, min_words: int) -> list[list[int]]:
+    """For each line, the lengths of the runs that start there, have
+    ``min_words`` words and would have fewer without their first or last line.
 
-    ``lines`` has doc_id, line, name (an id of the line's text) and words
-    (those before the line in its document, and in it). Each round names the
-    runs of twice the length by the names of their halves, so equal names mean
-    equal runs, and drops the suffixes whose run occurs only once. It ends
-    when no run of the length occurs twice. Neighbouring starts of one length
-    overlap to a maximal run, which counts if it has ``min_words`` words.
+    Every longer run is covered by the shortest runs inside it.
     """
-    in_document = Window.partitionBy("doc_id").orderBy("line")
-    size, found, names = 1, None, lines
+    total = np.r_[0, np.cumsum(words)]
+    lines = np.arange(len(words))
+    end = np.searchsorted(total, total[:-1] + min_words)  # the first end that suffices for each start
+    start = np.searchsorted(total, total[1:] - min_words, side="right") - 1  # the last start for each end
+    runs: list[list[int]] = [[] for _ in words]
+    ahead, back = end <= len(words), start >= 0
+    pairs = np.r_[np.c_[lines, end - lines][ahead], np.c_[start, lines + 1 - start][back]]
+    for line, length in np.unique(pairs, axis=0).tolist():
+        runs[line].append(length)
+    return runs
+
+
+def line_names(docs: DataFrame, min_words: int) -> DataFrame:
+    """One row per line: its place, an id of its text, and the runs to look
+    for from there. ``version`` tells texts apart that share a doc_id."""
+
+    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
+        split = pc.split_pattern(batch.column("text"), "\n")
+        coded = pc.dictionary_encode(split.flatten())
+        at = coded.indices.to_numpy()
+        names = pd.util.hash_array(np.array(coded.dictionary.to_pylist(), object), categorize=False).view(np.int64)
+        words = pc.count_substring_regex(coded.dictionary, r"[^ \t-\r]+").to_numpy()[at]
+        sizes = pc.list_value_length(split).to_numpy(zero_copy_only=False)
+        ends = np.cumsum(sizes)
+        text = np.repeat(np.arange(len(sizes)), sizes)
+        runs = [r for end, size in zip(ends, sizes) for r in shortest_runs(words[end - size : end], min_words)]
+        columns = [batch.column(c).take(pa.array(text)) for c in ("doc_id", "version")]
+        columns += [pa.array(np.arange(len(text)) - (ends - sizes)[text], pa.int32()), pa.array(names[at])]
+        return pa.RecordBatch.from_arrays([*columns, pa.array(runs, pa.list_(pa.int32()))], [*PLACE, "name", "runs"])
+
+    texts = docs.filter("doc_id is not null and text <> ''").select("doc_id", F.xxhash64("text").alias("version"), "text")
+    return map_slices(texts, run, "doc_id long, version long, line int, name long, runs array<int>")
+
+
+def repeated(named: DataFrame) -> DataFrame:
+    """The rows whose name stands at several places, with the first of them."""
+    groups = named.groupBy("name").agg(F.min(F.struct(*PLACE)).alias("first"), F.max(F.struct(*PLACE)).alias("last"))
+    return named.join(groups.filter("first < last").drop("last"), "name")
+
+
+def repeated_runs(lines: DataFrame) -> DataFrame:
+    """Lines (start to end, without end) of each document that repeat an
+    earlier run of lines.
+
+    Each round names the runs of twice the length by the names of their
+    halves, so equal names mean that the suffixes from there share so many
+    lines, and drops the suffixes that share them with no other. A run between
+    two such lengths is named by the two runs that cover it. Suffixes of one
+    name are one interval of common prefixes; all but the first are copies.
+    A copy that overlaps the first one loses only what lies behind it.
+    """
+    size, found = 1, []
     while True:
-        groups = names.groupBy("name").agg(
-            F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("copies")
-        )
-        names = store(names.join(groups.filter("copies > 1").drop("copies"), "name"))
-        later = names.filter(F.struct("doc_id", "line") > F.col("first"))
-        if later.isEmpty():
-            return found if found is not None else later.select("doc_id", "line", F.lit(size).alias("size"))
-        run = F.sum(F.when(F.col("line") - F.lag("line").over(in_document) == 1, 0).otherwise(1)).over(in_document)
-        whole = Window.partitionBy("doc_id", "run")
-        length = F.max("after").over(whole) - F.min("before").over(whole)
-        own = later.withColumn("run", run).withColumn("length", length)
-        own = own.filter(F.col("length") >= min_words).select("doc_id", "line", F.lit(size).alias("size"))
-        found = own if found is None else found.union(own)
-        half = names.select("doc_id", (F.col("line") - size).alias("line"), F.col("name").alias("next"), F.col("after").alias("end"))
-        names = names.join(half, ["doc_id", "line"]).select(
-            "doc_id", "line", F.xxhash64("name", "next").alias("name"), "before", F.col("end").alias("after")
-        )
+        names = store(repeated(lines).drop("first"))
+        due = names.withColumn("run", F.explode(F.filter("runs", lambda r: r.between(size, 2 * size - 1))))
+        tail = names.select("doc_id", "version", F.col("line").alias("tail"), F.col("name").alias("rest"))
+        whole = due.withColumn("tail", F.col("line") + F.col("run") - size).join(tail, ["doc_id", "version", "tail"])
+        whole = repeated(whole.select(*PLACE, "run", F.xxhash64("name", "rest", "run").alias("name")))
+        own = (F.col("first.doc_id") == F.col("doc_id")) & (F.col("first.version") == F.col("version"))
+        start = F.when(own, F.greatest("line", F.col("first.line") + F.col("run"))).otherwise(F.col("line"))
+        copies = whole.filter(F.struct(*PLACE) > F.col("first"))
+        found.append(store(copies.select("doc_id", "version", start.alias("start"), (F.col("line") + F.col("run")).alias("end"))))
+        if names.filter(F.array_max("runs") >= 2 * size).isEmpty():
+            break
+        half = names.select("doc_id", "version", (F.col("line") - size).alias("line"), F.col("name").alias("next"))
+        lines = names.join(half, PLACE).select(*PLACE, F.xxhash64("name", "next").alias("name"), "runs")
         size *= 2
+    out = found[0]
+    for more in found[1:]:
+        out = out.union(more)
+    return out
 
 
 def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -49,27 +100,21 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
     ``min_words`` words; the first copy stays, by doc_id and line. All columns
     stay; a document that loses all its lines stays with an empty text.
 
-    Null and empty texts are left alone. Rows that repeat a doc_id with the
-    same text share their places and are treated alike.
+    Null and empty texts and rows without a doc_id are left alone. Equal rows
+    share their places and are treated alike; different texts of one doc_id
+    are documents of their own.
     """
-    words = F.size(F.filter(F.split("part", r"[\x20\x09-\x0D]+"), lambda w: w != ""))
-    order = Window.partitionBy("doc_id").orderBy("line")
-    lines = (
-        docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "part"))
-        .select("doc_id", "line", F.xxhash64("part").alias("name"), words.alias("n"))
-        .distinct()
-        .withColumn("after", F.sum("n").over(order))
-        .select("doc_id", "line", "name", (F.col("after") - F.col("n")).alias("before"), "after")
-    )
-    runs = repeated_runs(store(lines), min_words)
-    cuts = runs.groupBy("doc_id").agg(F.collect_set(F.struct("line", "size")).alias("_cuts"))
-    dropped = F.array_distinct(
-        F.flatten(F.transform("_cuts", lambda c: F.sequence(c["line"], c["line"] + c["size"] - 1)))
-    )
-    cuts = cuts.select(F.col("doc_id").alias("_doc"), dropped.alias("_dropped"))
-    kept = F.filter(F.split("text", "\n"), lambda part, i: ~F.array_contains("_dropped", i))
-    text = F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    return docs.join(cuts, docs["doc_id"] == cuts["_doc"], "left").withColumn("text", text).select(*docs.columns)
+    runs = repeated_runs(line_names(docs, min_words)).filter("start < end").distinct()
+    dropped = F.array_distinct(F.flatten(F.collect_list(F.sequence("start", F.col("end") - 1))))
+    cuts = runs.groupBy(F.col("doc_id").alias("_doc"), F.col("version").alias("_version")).agg(dropped.alias("_dropped"))
+
+    def rest(parts):
+        kept = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), "_dropped")
+        return F.array_join(F.transform(kept, lambda i: F.get(parts, i)), "\n")
+
+    text = F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(bind(F.split("text", "\n"), rest))
+    same = (docs["doc_id"] == cuts["_doc"]) & (F.xxhash64(docs["text"]) == cuts["_version"])
+    return docs.join(cuts, same, "left").withColumn("text", text).select(*docs.columns)
 
 
 def run_drop_repeated_lines(spark, tables_dir: str) -> DataFrame:

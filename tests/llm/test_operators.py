@@ -154,6 +154,27 @@ def test_line_runs_lose_later_copies(spark):
     assert out == {0: texts[0], 1: "other\nshort", 2: texts[2], 3: None, 4: "", 5: "", 6: texts[6]}
 
 
+def test_line_runs_against_plain_search(spark):
+    """Short lines from a small stock, so runs overlap and share lines that
+    are no repeated run together."""
+    dice = random.Random(31)
+    stock = [prose(40 + i, n) for i, n in enumerate((2, 4, 7, 11, 13, 21, 0, 1))]
+    texts = ["\n".join(dice.choice(stock) for _ in range(dice.randint(1, 14))) for _ in range(40)]
+    lines = [t.split("\n") for t in texts]
+    first, cut = {}, defaultdict(set)
+    for d, own in enumerate(lines):
+        for i in range(len(own)):
+            for j in range(i + 1, len(own) + 1):
+                if sum(len(x.split()) for x in own[i:j]) >= 20:
+                    at = first.setdefault(tuple(own[i:j]), (d, i))
+                    free = max(i, at[1] + j - i) if at[0] == d else i
+                    cut[d] |= set(range(free, j)) if at != (d, i) else set()
+    assert any(cut.values())
+    out = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(table(spark, texts), min_words=20).collect()}
+    for d, own in enumerate(lines):
+        assert out[d] == "\n".join(x for i, x in enumerate(own) if i not in cut[d])
+
+
 def test_near_duplicates(spark):
     base = prose(11, 400).split()
     variants = [" ".join(base[:k] + ["changed"] + base[k + 1 :]) for k in (20, 120, 220, 320)]
