@@ -104,7 +104,7 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
     share their places and are treated alike; different texts of one doc_id
     are documents of their own.
     """
-    runs = repeated_runs(line_names(docs, min_words)).filter("start < end").distinct()
+    runs = repeated_runs(store(line_names(docs, min_words))).filter("start < end").distinct()
     dropped = F.array_distinct(F.flatten(F.collect_list(F.sequence("start", F.col("end") - 1))))
     cuts = runs.groupBy(F.col("doc_id").alias("_doc"), F.col("version").alias("_version")).agg(dropped.alias("_dropped"))
 
