@@ -11,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from embedsql.functions.sqltext import canonical_sql, first_word, referenced_tables, shingles, word_tokens
+from embedsql.functions.text import path_parts
 from embedsql.operators.components import connected_components
+from embedsql.operators.extract import attach_roots
 from embedsql.runtime import materialize
-from embedsql.functions.sqltext import canonical_sql, first_word, referenced_tables, shingles, word_tokens
 
 SHARED_STATUSES = ("ok", "duplicate", "collision")
 
@@ -122,6 +124,25 @@ def top_referenced_db_tables(catalog: DataFrame, k: int = 20) -> DataFrame:
     return counts.orderBy(F.desc("n_queries"), F.asc("db_table")).limit(k)
 
 
+def database_table_usage(catalog: DataFrame, parameters: DataFrame, roots: DataFrame) -> DataFrame:
+    """Who reads each database table, by the connection of the model that
+    holds the query. ``parameters`` are the values of the expressions files
+    (``report_parameters``); the first file below a model root counts.
+
+    Columns: url, database, db_table, n_workspaces, n_reports, n_queries.
+    """
+    first = F.min(F.struct(path_parts(F.col("path")), "url", "database")).alias("c")
+    connections = attach_roots(parameters, roots).groupBy("workspace", "root").agg(first)
+    refs = attach_roots(_references(catalog), roots).join(connections, ["workspace", "root"], "left")
+    table = [F.col("c.url").alias("url"), F.col("c.database").alias("database"), "db_table"]
+    per_report = refs.groupBy(*table, "workspace", "report").agg(F.count("*").alias("n"))
+    return per_report.groupBy("url", "database", "db_table").agg(
+        F.count_distinct("workspace").alias("n_workspaces"),
+        F.count("*").alias("n_reports"),
+        F.sum("n").alias("n_queries"),
+    )
+
+
 def catalog_status_cube(catalog: DataFrame) -> DataFrame:
     """Catalog rows by workspace, report and status with subtotals.
 

@@ -333,3 +333,50 @@ def unsynced_models(repo_files: DataFrame, matched: DataFrame) -> DataFrame:
         "workspace", "report", "query_dir", "model_path", F.col("export_file").alias("sql_file")
     )
 
+
+
+def sync_edit_conflicts(base: DataFrame, current: DataFrame) -> DataFrame:
+    """For each drifted query of the ``current`` tree, which side was edited
+    since the ``base`` tree: both, model_only, file_only, neither, or no_base
+    where the pair did not exist. For both and model_only a sync would undo
+    an edit made in the model.
+
+    Columns: workspace, report, sql_path, model_path, change.
+    """
+    pair = ["workspace", "sql_path", "model_path"]
+    forms = [canonical_sql(F.col("model_sql")).alias("model_form"), canonical_sql(F.col("sql")).alias("file_form")]
+    now = with_drift(match_all(current)).filter("drifted").select(*pair, "report", *forms)
+    old = match_all(base).filter("n_calls = 1").select(*pair, *forms, F.lit(True).alias("known"))
+    old = old.withColumnsRenamed({"model_form": "old_model", "file_form": "old_file"})
+    model, file = (~F.col(a).eqNullSafe(F.col(b)) for a, b in (("model_form", "old_model"), ("file_form", "old_file")))
+    change = (
+        F.when(F.col("known").isNull(), "no_base")
+        .when(model & file, "both")
+        .when(model, "model_only")
+        .when(file, "file_only")
+        .otherwise("neither")
+    )
+    return now.join(old, pair, "left").select("workspace", "report", "sql_path", "model_path", change.alias("change"))
+
+
+def roll_out_query_edits(repo_files: DataFrame) -> DataFrame:
+    """Query files that still hold the SQL another query file was edited
+    from, with the new SQL; a conflict where several edits disagree.
+
+    Columns: workspace, report, sql_path, status, n_edits, source_workspace,
+    source_path, new_sql.
+    """
+    form = lambda c: F.md5(canonical_sql(F.col(c)))
+    edits = materialize(
+        sync_from(repo_files).filter("status = 'updated'")
+        .select("workspace", "sql_path", "sql", form("model_sql").alias("old"), form("sql").alias("new"))
+    )
+    first = F.min(F.struct("workspace", path_parts(F.col("sql_path")).alias("parts"), "sql_path", "sql")).alias("first")
+    rules = edits.groupBy("old").agg(F.count("*").alias("n_edits"), (F.min("new") == F.max("new")).alias("agree"), first)
+    files = scan_query_files(repo_files).filter(F.col("is_direct") & F.col("sql").isNotNull())
+    files = files.join(edits, ["workspace", "sql_path"], "left_anti")
+    source = {"source_workspace": "workspace", "source_path": "sql_path", "new_sql": "sql"}
+    return files.withColumn("old", form("sql")).join(rules, "old").select(
+        "workspace", "report", "sql_path", F.when(F.col("agree"), "ready").otherwise("conflict").alias("status"), "n_edits",
+        *(F.when(F.col("agree"), F.col(f"first.{c}")).alias(name) for name, c in source.items()),
+    )

@@ -182,3 +182,20 @@ FROM repo_files
 GROUP BY workspace, path
 HAVING count(*) > 1
 """
+
+
+def model_text_bytes_by_report(models: DataFrame) -> DataFrame:
+    """Bytes of decoded model text per report and file kind, and how many of
+    them lie in files with a native query. ``models`` may list a file twice.
+
+    Columns: workspace, report, suffix, n_files, text_bytes, call_bytes.
+    """
+    size = F.octet_length("text").cast("bigint")
+    files = models.select(
+        "workspace", "report", "path", "suffix", size.alias("size"), F.col("text").contains(KEYWORD).alias("has_call")
+    ).dropDuplicates(["workspace", "path"])
+    return files.groupBy("workspace", "report", "suffix").agg(
+        F.count("*").alias("n_files"),
+        F.sum("size").alias("text_bytes"),
+        F.sum(F.when(F.col("has_call"), F.col("size")).otherwise(0)).alias("call_bytes"),
+    )

@@ -22,6 +22,7 @@ from embedsql.operators.summary import summarize_run
 from embedsql.runtime import materialize
 from embedsql.sinks.files import apply_to_tree, changed_file_actions, query_catalog_actions
 from embedsql.functions.mquery import KEYWORD
+from embedsql.functions.text import file_name
 from embedsql.sources.repo import model_texts, read_table, scan_model_files, scan_query_files
 
 
@@ -183,6 +184,16 @@ def run_model_changed_after_extract(spark, tables_dir):
     return T.model_changed_after_extract(_repo(spark, tables_dir))
 
 
+def run_model_text_bytes_by_report(spark, tables_dir):
+    return T.model_text_bytes_by_report(model_texts(_repo(spark, tables_dir)))
+
+
+def run_database_table_usage(spark, tables_dir):
+    repo = _repo(spark, tables_dir)
+    files = repo.filter(file_name(F.col("path")) == P.EXPRESSIONS_FILE)
+    return A.database_table_usage(_catalog_full(repo), P.report_parameters(scan_model_files(files)), resolve_report_roots(repo))
+
+
 # ---- sync -----------------------------------------------------------------------
 
 def run_model_name_keys(spark, tables_dir):
@@ -245,6 +256,15 @@ def run_drift_summary_by_report(spark, tables_dir):
     )
 
 
+def run_roll_out_query_edits(spark, tables_dir):
+    return S.roll_out_query_edits(_repo(spark, tables_dir))
+
+
+def run_sync_edit_conflicts(spark, tables_dir):
+    repo = _repo(spark, tables_dir)
+    return S.sync_edit_conflicts(repo, _tree_after_commits(spark, tables_dir))
+
+
 # ---- formatting and writes -------------------------------------------------------
 
 def run_reformat_queries(spark, tables_dir):
@@ -351,9 +371,21 @@ def run_apply_file_commits(spark, tables_dir):
     return C.apply_file_commits(_repo(spark, tables_dir), read_table(spark, tables_dir, "file_commits"))
 
 
+def run_file_version_history(spark, tables_dir):
+    return C.file_version_history(_repo(spark, tables_dir), read_table(spark, tables_dir, "file_commits"))
+
+
+def run_query_commit_review(spark, tables_dir):
+    return C.query_commit_review(_repo(spark, tables_dir), read_table(spark, tables_dir, "file_commits"))
+
+
+def _tree_after_commits(spark, tables_dir):
+    return materialize(C.as_repo_files(run_apply_file_commits(spark, tables_dir)))
+
+
 def run_catalog_diff_after_commits(spark, tables_dir):
     repo = _repo(spark, tables_dir)
-    after = materialize(C.as_repo_files(C.apply_file_commits(repo, read_table(spark, tables_dir, "file_commits"))))
+    after = _tree_after_commits(spark, tables_dir)
     key = ["workspace", "query_dir", "sql_file"]
     before = X.build_query_catalog(repo).filter(F.col("status") == "ok").select(*key, F.col("fingerprint").alias("fingerprint_before"))
     later = X.build_query_catalog(after).filter(F.col("status") == "ok").select(*key, F.col("fingerprint").alias("fingerprint_after"))

@@ -163,6 +163,11 @@ def nearest_queries_dir_index(parts: Column) -> Column:
     return F.when(k > 0, (n - k).cast("int")).otherwise(F.lit(0))
 
 
+def is_query_file(path: Column) -> Column:
+    """``*.sql`` (lower case) at any depth below a directory named ``queries``."""
+    return path.endswith(".sql") & (nearest_queries_dir_index(path_parts(path)) > 0)
+
+
 def scan_query_files(repo_files: DataFrame, report: str | None = None) -> DataFrame:
     """Query files: ``*.sql`` (lower case) at any depth below a directory
     named ``queries``. ``sql`` is strict UTF-8 with LF line ends, null when the

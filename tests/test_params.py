@@ -25,7 +25,7 @@ def _expressions_files(folder):
 
 
 def _param(text, name):
-    for line in text.split("\n"):
+    for line in text.removeprefix("\ufeff").split("\n"):
         if line.startswith(f"expression {name} = "):
             m = re.search(r'"((?:[^"]|"")*)"', line)
             return None if m is None else m.group(1).replace('""', '"')
