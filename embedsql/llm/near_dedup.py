@@ -113,7 +113,11 @@ def similar(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs (a, b) whose exact weighted Jaccard similarity is 0.8 or more.
     Only texts that occur in a pair are read again."""
     named = store(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
-    lists = store(shingle_lists(docs.join(named, "doc_id", "left_semi")))
+    return similar_lists(store(shingle_lists(docs.join(named, "doc_id", "left_semi"))), pairs)
+
+
+def similar_lists(lists: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pairs whose lists of shingles are similar."""
     left = lists.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x"))
     right = lists.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y"))
     shared = F.size(F.array_intersect("x", "y"))
@@ -121,6 +125,35 @@ def similar(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").filter(close).select("a", "b")
 
 
+def remaining_links(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """Pairs (a, b) of similar nodes in different classes; ``members`` has
+    node and class_id.
+
+    Two similar texts share their rarest common shingle early: in the order of
+    rarity it stands in the first ninth of the smaller one and in the first
+    fifth of the larger one. Pages made from one template but not similar
+    enough have more shingles of their own than a ninth, so they do not meet
+    in those of the template. Nodes of one class meet others as one list.
+    """
+    lists = store(shingle_lists(docs.join(members.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")))
+    each = lists.select("doc_id", F.explode("shingles").alias("shingle"))
+    often = each.groupBy("shingle").agg(F.count("*").alias("n")).filter("n > 1")
+    common = each.join(often, "shingle").groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("common"))
+    sized = lists.select("doc_id", F.size("shingles").alias("size")).join(common, "doc_id")
+    # Shingles of no other text come first; ``left`` counts those from a place on.
+    first = F.greatest(F.floor(F.col("size") / 5).cast("int") + 1 - F.col("size") + F.size("common"), F.lit(0))
+    early = sized.select("doc_id", "size", F.size("common").alias("shared"), F.posexplode(F.slice("common", 1, first)).alias("at", "x"))
+    early = early.select(F.col("doc_id").alias("node"), F.col("x.shingle").alias("shingle"), "size", (F.col("shared") - F.col("at")).alias("left"))
+    early = store(early.join(members, "node"))
+    text = F.struct("node", "size", "left")
+    group = lambda rows, name: rows.groupBy("shingle", F.col("class_id").alias(f"{name}_class")).agg(F.collect_list(text).alias(name))
+    small, large = group(early.filter("9 * (size - left) <= size"), "x"), group(early, "y")
+    met = small.join(large, "shingle").filter("x_class <> y_class").select(F.explode("x").alias("x"), "y").select("x", F.explode("y").alias("y"))
+    met = met.filter("x.size <= y.size and 9 * least(x.left, y.left) >= 4 * (x.size + y.size)")
+    pairs = met.select(F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b")).distinct()
+    return similar_lists(lists, pairs)
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Class of each document: class_id is the smallest doc_id that links of
     a weighted Jaccard similarity of 0.8 or more lead to.
@@ -128,7 +161,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     Rows of one signature are one node. In each band, nodes are compared with
     two of them, never all with all; which two differs from band to band, so
     that each node of a large group meets many others. Signatures pick the
-    likely pairs, their shingles decide. Null and empty texts are alike and
+    likely pairs, their shingles decide. Where a group of four or more still
+    has several classes, the links between them are searched by rare shingles.
+    Null and empty texts are alike and
     form one class; repeated rows give one row each; other columns are left
     out.
     """
@@ -136,7 +171,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     nodes = store(signed.groupBy("code").agg(F.min("doc_id").alias("node"), F.first("signature").alias("signature"), F.first("bands").alias("bands")))
     banded = nodes.select("node", F.explode("bands").alias("band"))
     order = F.struct(F.xxhash64("band", "node"), "node")
-    ends = banded.groupBy("band").agg(F.min(order)["node"].alias("low"), F.max(order)["node"].alias("high")).filter("low <> high")
+    ends = banded.groupBy("band").agg(
+        F.min(order)["node"].alias("low"), F.max(order)["node"].alias("high"), F.count("*").alias("size")
+    )
+    ends = store(ends.filter("low <> high"))
     pairs = (
         banded.join(ends, "band")
         .select("node", F.explode(F.array("low", "high")).alias("other"))
@@ -152,8 +190,19 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     named = (
         nodes.select("code", "node")
         .join(classes, "node", "left")
-        .select("code", F.coalesce("component", "node").alias("class_id"))
+        .select("code", "node", F.coalesce("component", "node").alias("class_id"))
     )
+    large = store(banded.join(ends.filter("size > 3").select("band"), "band").join(named, "node").select("band", "node", "class_id"))
+    mixed_bands = large.groupBy("band").agg(F.min("class_id").alias("x"), F.max("class_id").alias("y")).filter("x <> y")
+    members = store(large.join(mixed_bands, "band", "left_semi").select("node", "class_id").distinct())
+    if not members.isEmpty():
+        links = remaining_links(docs, members)
+        for end in ("a", "b"):
+            links = links.join(members.select(F.col("node").alias(end), F.col("class_id").alias(f"class_{end}")), end)
+        joined = connected_components(links.select(F.col("class_a").alias("a"), F.col("class_b").alias("b")))
+        joined = joined.withColumnRenamed("node", "class_id")
+        named = named.join(joined, "class_id", "left").select("code", F.coalesce("component", "class_id").alias("class_id"))
+    named = named.select("code", "class_id")
     return signed.select("doc_id", "code").join(named, "code").select("doc_id", "class_id")
 
 

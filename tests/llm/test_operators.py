@@ -211,6 +211,23 @@ def test_near_duplicate_links_are_exact(spark):
     assert [out[i] for i in range(len(texts))] == expected
 
 
+def test_near_duplicate_links_inside_a_large_group(spark):
+    """Pages of one template, too different to be alike; each has one partner
+    that is just similar enough."""
+    base = prose(300, 300).split()
+    texts = []
+    for page in range(400):
+        own = list(base)
+        for j, place in enumerate(range(3, 300, 37)):
+            own[place] = f"page{page // 2 if j < 2 else page}x{j}"
+        texts.append(" ".join(own))
+    sets = [{tuple(w[i : i + 5]) for i in range(296)} for w in map(str.split, texts)]
+    alike = lambda a, b: len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])
+    assert all(alike(a, b) == (a // 2 == b // 2) for b in range(400) for a in range(b))
+    out = {r.doc_id: r.class_id for r in near_dedup.near_duplicates(table(spark, texts)).collect()}
+    assert out == {i: i - i % 2 for i in range(400)}
+
+
 def test_signatures_estimate_weighted_similarity():
     a = prose(21, 600).split()
     b = a[:480] + prose(22, 120).split()
