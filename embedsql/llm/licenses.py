@@ -19,21 +19,63 @@ SENTENCES = {
     "you may obtain a copy of the license at": "license-copy",
     "this work is licensed under the gnu general public license version 3": "gpl-3-notice",
     "spdx license identifier gpl 3 0 only": "gpl-3-notice",
-    "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version": "gpl-3-or-later",
-    "this program is distributed in the hope that it will be useful but without any warranty without even the implied warranty of merchantability or fitness for a particular purpose": "gpl-warranty",
+    "spdx license identifier gpl 3 0 or later": "gpl-3-or-later",
+    "spdx license identifier gpl 2 0 only": "gpl-2-notice",
+    "spdx license identifier gpl 2 0 or later": "gpl-2-or-later",
+    "spdx license identifier lgpl 2 1 or later": "lgpl-2.1-or-later",
+    "spdx license identifier lgpl 3 0 or later": "lgpl-3-or-later",
+    "spdx license identifier agpl 3 0 or later": "agpl-3-or-later",
+    "spdx license identifier mpl 2 0": "mpl-2-notice",
+    "spdx license identifier bsd 2 clause": "bsd-2-notice",
+    "spdx license identifier bsd 3 clause": "bsd-3-notice",
+    "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction including without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit persons to whom the software is furnished to do so subject to the following conditions": "mit-grant",
+    "this source code form is subject to the terms of the mozilla public license v 2 0": "mpl-2-notice",
+    "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met": "bsd-grant",
+    "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer": "bsd-source",
+    "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution": "bsd-binary",
+    "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission": "bsd-endorsement",
     "licensed under cc by nc 4 0": "cc-by-nc-4-notice",
     "licensed under cc by 4 0": "cc-by-4-notice",
     "licensed under cc by sa 4 0": "cc-by-sa-4-notice",
     "all rights reserved": "all-rights-reserved",
 }
-#: Licences by the sentences that follow each other; longer rules first.
+for _work in ("program", "library", "software"):
+    for _name, _version, _id in (
+        ("general", "2", "gpl-2-or-later"),
+        ("general", "3", "gpl-3-or-later"),
+        ("lesser general", "2 1", "lgpl-2.1-or-later"),
+        ("lesser general", "3", "lgpl-3-or-later"),
+        ("affero general", "3", "agpl-3-or-later"),
+    ):
+        SENTENCES[
+            f"this {_work} is free software you can redistribute it and or modify it under the terms of the gnu {_name} public license"
+            f" as published by the free software foundation either version {_version} of the license or at your option any later version"
+        ] = _id
+    SENTENCES[
+        f"this {_work} is distributed in the hope that it will be useful but without any warranty"
+        " without even the implied warranty of merchantability or fitness for a particular purpose"
+    ] = "gpl-warranty"
+#: Licences by the sentences that follow each other; longer rules first. Sentences
+#: that met a rule count for no other.
 RULES = [
     ("gpl-3-or-later", ("gpl-3-or-later", "gpl-warranty")),
     ("apache-2.0", ("apache-2-notice", "apache-2-compliance")),
     ("gpl-3-or-later", ("gpl-3-or-later",)),
     ("gpl-3", ("gpl-3-notice",)),
+    ("gpl-2-or-later", ("gpl-2-or-later",)),
+    ("gpl-2", ("gpl-2-notice",)),
+    ("lgpl-2.1-or-later", ("lgpl-2.1-or-later",)),
+    ("lgpl-3-or-later", ("lgpl-3-or-later",)),
+    ("agpl-3-or-later", ("agpl-3-or-later",)),
+    ("mpl-2.0", ("mpl-2-notice",)),
+    ("bsd-3-clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-endorsement")),
+    ("bsd-2-clause", ("bsd-grant", "bsd-source", "bsd-binary")),
+    ("bsd-3-clause", ("bsd-3-notice",)),
+    ("bsd-2-clause", ("bsd-2-notice",)),
     ("apache-2.0", ("apache-2-notice",)),
     ("mit", ("mit-notice",)),
+    ("mit", ("mit-grant", "mit-condition")),
+    ("mit", ("mit-grant",)),
     ("mit", ("mit-condition",)),
     ("cc-by-nc-4.0", ("cc-by-nc-4-notice",)),
     ("cc-by-sa-4.0", ("cc-by-sa-4-notice",)),
@@ -41,28 +83,39 @@ RULES = [
     ("proprietary", ("all-rights-reserved",)),
 ]
 #: Every known sentence holds one of these words.
-HINT = r"(?i)licen[sc]e|warranty|rights\W+reserved|permission\W+notice"
+HINT = r"(?i)licen[sc]e|warranty|rights\W+reserved|permission|redistribution"
+#: The sentence that names the holder, who differs from text to text.
+HOLDER = ("neither the name of ", "the copyright holder", " nor the names of ")
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
     """Per document the known licence sentences in their order, and the
     distinct licences whose rules they meet, in the order of the rules.
 
-    Sentences end at a line end, or at a stop before white space. They are
-    compared in lower case with all but letters and digits as one blank.
-    Null and empty texts have none; repeated rows give the same row each.
-    Other columns are left out.
+    A known sentence starts and ends at a line end or at a stop before white
+    space; it may run on over any of these, so wrapped lines do not hide it.
+    Texts are compared in lower case with all but letters and digits as one
+    blank. Null and empty texts have none; repeated rows give the same row
+    each. Other columns are left out.
     """
     known = F.create_map(*(F.lit(x) for pair in SENTENCES.items() for x in pair))
-    normal = lambda s: F.btrim(F.regexp_replace(F.lower(s), r"[^\p{L}\p{N}]+", " "))
-    sentences = F.split("text", r"(?<=[.!?;:])\s+|\n+")
-    likely = F.filter(sentences, lambda s: s.rlike(HINT))
-    found = F.filter(F.transform(likely, lambda s: known[normal(s)]), lambda x: x.isNotNull())
+    ends = F.regexp_replace(F.lower("text"), r"[.!?;:][\"')\]]*\s+|\n", "\n")
+    words = F.regexp_replace(F.concat(F.lit("\n"), ends, F.lit("\n")), r"[^\p{L}\p{N}\n]+", " ")
+    normal = F.regexp_replace(words, r" ?\n[ \n]*", "\n")
+    before, holder, after = HOLDER
+    any_holder = lambda x: x.replace(before + holder + " ", before + "HOLDER")
+    phrase = lambda x: any_holder(x).replace(" ", r"[ \n]").replace("HOLDER", r"(?:[^ \n]+[ \n]){1,20}?")
+    pattern = r"(?<=\n)(?:" + "|".join(map(phrase, sorted(SENTENCES, key=len, reverse=True))) + r")(?=\n)"
+    plain = lambda s: F.regexp_replace(F.translate(s, "\n", " "), f"^{before}.*{after}", before + holder + after)
+    found = F.transform(F.regexp_extract_all(normal, F.lit(pattern), F.lit(0)), lambda s: known[plain(s)])
     ids = F.when(F.col("text").rlike(HINT), found)
     out = docs.select("doc_id", F.coalesce(ids, F.array().cast("array<string>")).alias("sentence_ids"))
-    row = F.concat(F.lit(" "), F.array_join("sentence_ids", " "), F.lit(" "))
-    licences = F.array(*(F.when(row.contains(f" {' '.join(rule)} "), name) for name, rule in RULES))
-    return out.withColumn("licenses", F.array_distinct(F.array_compact(licences)))
+    rules = {" ".join(rule): name for name, rule in RULES}
+    names = F.create_map(*(F.lit(x) for pair in rules.items() for x in pair))
+    longest = "|".join(x.replace(".", r"\.") for x in sorted(rules, key=lambda x: -x.count(" ")))
+    met = F.regexp_extract_all(F.array_join("sentence_ids", " "), F.lit(rf"(?<![^ ])(?:{longest})(?![^ ])"), F.lit(0))
+    order = F.array(*(F.lit(name) for name in dict.fromkeys(name for name, _ in RULES)))
+    return out.withColumn("licenses", F.array_intersect(order, F.transform(met, lambda x: names[x])))
 
 
 def run_scan_licenses(spark, tables_dir: str) -> DataFrame:

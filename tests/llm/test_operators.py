@@ -147,6 +147,59 @@ def test_licenses_by_sentence_order(spark):
     assert found == {0: [], 1: [], 2: ["mit"], 3: ["apache-2.0"], 4: [], 5: ["cc-by-nc-4.0", "proprietary"]}
 
 
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+"""
+GPL = """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version.
+#
+# This program is distributed in the hope that it will be useful,
+# but WITHOUT ANY WARRANTY; without even the implied warranty of
+# MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+# GNU General Public License for more details.
+"""
+BSD = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+"""
+ENDORSEMENT = """
+3. Neither the name of Example Inc. nor the names of its contributors may be
+   used to endorse or promote products derived from this software without
+   specific prior written permission.
+"""
+MPL = """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at http://mozilla.org/MPL/2.0/.
+"""
+
+
+def test_full_licence_notices(spark):
+    lesser = GPL.replace("GNU General", "GNU Lesser General").replace("This program", "This library")
+    cases = {
+        MIT: ["mit"], MIT.split("\n\n")[1]: ["mit"], GPL: ["gpl-3-or-later"], " ".join(GPL.replace("#", "").split()): ["gpl-3-or-later"],
+        lesser: ["lgpl-3-or-later"], lesser.replace("version 3", "version 2.1"): ["lgpl-2.1-or-later"],
+        GPL.replace("GNU General", "GNU Affero General"): ["agpl-3-or-later"], BSD: ["bsd-2-clause"],
+        BSD + ENDORSEMENT: ["bsd-3-clause"], MPL: ["mpl-2.0"], "It is not released under the MIT License.": [],
+    }
+    found = {r.doc_id: r.licenses for r in licenses.scan_licenses(table(spark, list(cases))).collect()}
+    assert [found[i] for i in range(len(cases))] == list(cases.values())
+
+
 def test_line_runs_lose_later_copies(spark):
     passage = prose(7, 30) + "\n" + prose(8, 30)
     texts = [f"start\n{passage}\nend", f"other\n{passage}\nshort", "short\nend", None, "", passage, "own " + prose(9, 80)]
