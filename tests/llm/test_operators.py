@@ -8,6 +8,7 @@ import os
 import random
 import re
 from collections import Counter, defaultdict
+from itertools import groupby
 from math import log10
 
 import numpy as np
@@ -322,6 +323,16 @@ def test_classifier_on_held_out_documents(spark):
     assert out == {i: i >= 400 or i % 4 != 0 for i in range(402)}
 
 
+def test_classifier_knows_rare_words_and_repeats(spark):
+    # The insults are made up for the test.
+    insults = "grobnik plutzer vermolk dasquin hulfort".split()
+    plain = lambda i: " ".join(w for w, _ in groupby(prose(i, 80).split()))
+    texts = [plain(i) + (f" {insults[i // 5 % 5]}" if i % 5 == 0 else " so so so so so so" if i % 5 == 1 else "") for i in range(600)]
+    labels = spark.createDataFrame([(i, int(i % 5 != 1), int(i % 5 == 0)) for i in range(200)], "doc_id long, quality int, toxic int")
+    out = {r.doc_id: r.kept for r in quality_classifier.classify(table(spark, texts), labels).collect()}
+    assert out == {i: i % 5 > 1 for i in range(600)}
+
+
 def test_empty_tables(spark):
     none = table(spark, [])
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
