@@ -1,10 +1,10 @@
 """Column expressions over Power Query (M) text.
 
-The M work is done with regular-expression tokenisers and ``aggregate``
-folds, so it runs inside the JVM. Tokens are strings (``"..."``; two
-adjacent tokens are one literal with an escaped quote), single brackets,
-commas, ``&`` and runs of other characters. A fold walks the tokens once and
-carries offsets, bracket depth and a done flag, never the text itself.
+The M work is done with regular expressions and ``aggregate`` folds, so it
+runs inside the JVM. One expression finds all calls of a text and their
+arguments. An argument is rendered by a fold over its tokens: strings
+(``"..."``; two adjacent tokens are one literal with an escaped quote), single
+brackets, ``&`` and runs of other characters.
 """
 
 from __future__ import annotations
@@ -17,19 +17,33 @@ from embedsql.functions.text import WS, WS_CLASS, bind, lit_re, strip_ws
 KEYWORD = "Value.NativeQuery"
 KEYWORD_RE = r"Value\.NativeQuery"
 
-# Tokens for locating call arguments: a string (possibly cut off by the end of
-# the text), a bracket, a comma, or a run of anything else.
-CALL_TOKEN_RE = r'"[^"]*"?|[()\[\]{},]|[^"()\[\]{},]+'
-
-# Tokens for rendering an argument: as above, plus '&' and white space runs.
+# Tokens for rendering an argument: a string (possibly cut off by the end of
+# the argument), a bracket, '&', a run of white space or a run of anything else.
 RENDER_TOKEN_RE = (
     r'"[^"]*"?|[()\[\]{}]|&|' + WS_CLASS + r"+|" + r'[^"()\[\]{}&' + WS + r"]+"
 )
 
 OPENERS = ["(", "[", "{"]
-# Characters scanned after "(" before falling back to the rest of the text.
-SCAN_WINDOW = 8192
 CLOSERS = [")", "]", "}"]
+# Brackets within brackets that one argument may hold.
+DEEPEST = 50
+
+
+def _argument_re() -> str:
+    """One call argument: strings, balanced brackets of any kind and other
+    text without a comma. Every repeat is possessive, so each character is
+    read once and long texts need no deep stack."""
+    inner = r'[^"()\[\]{}]++|"[^"]*+"'
+    group = r"(?!)"
+    for _ in range(DEEPEST):
+        group = rf"[(\[{{](?:{inner}|{group})*+[)\]}}]"
+    return rf'(?:[^"()\[\]{{}},]++|"[^"]*+"|{group})*+'
+
+
+# A keyword and, looking ahead, 1: all up to the first comma of its call, and
+# 2: the second argument. Both are empty where the call is incomplete. The
+# search goes on after the keyword, so calls inside arguments are found too.
+CALL_RE = rf"{KEYWORD_RE}(?:(?=([^(]*+\({_argument_re()},)({_argument_re()})[,)\]}}])|)"
 
 
 def _is_unterminated(t: Column) -> Column:
@@ -55,87 +69,40 @@ def keyword_offsets(text: Column) -> Column:
     )
 
 
-def locate_call_args(text: Column, after: Column) -> Column:
-    """Find the second argument of the call whose keyword ends just before
-    1-based position ``after``.
+def calls_in_text(text: Column) -> Column:
+    """Every call of one text with the span of its second argument.
 
-    Returns ``struct(open INT, arg_start INT, arg_len INT, malformed BOOLEAN)``;
-    ``open`` is 0 when no ``(`` follows (then there is no call at all). The
+    Returns ``array<struct(call_no, arg_start, arg_len, m_arg, malformed)>``
+    in text order. A keyword is a call if a ``(`` follows somewhere. The
     argument runs from after the first comma at level 1 to the next comma at
     level 1 or to the closer returning to level 0; ``()[]{}`` share one level
-    and nothing inside strings counts.
+    and nothing inside strings counts. A call that the text cuts off, with one
+    argument, or with more than DEEPEST nested brackets is malformed; its span
+    and ``m_arg`` are null.
+
+    The text is searched once for all calls, however many it holds.
     """
-    open_pos = F.call_function("locate", F.lit("("), text, after)
-    init = F.struct(
-        F.lit(0).alias("pos"),
-        F.lit(0).alias("depth"),
-        F.lit(0).alias("commas"),
-        F.lit(-1).alias("a0"),
-        F.lit(-1).alias("a1"),
-        F.lit(False).alias("done"),
-        F.lit(False).alias("bad"),
+    last_open = F.length(text) - F.length(F.substring_index(text, "(", -1))
+    found = F.struct(
+        last_open.alias("last"),
+        F.arrays_zip(
+            keyword_offsets(text).alias("after"),
+            F.regexp_extract_all(text, lit_re(CALL_RE), 1).alias("head"),
+            F.regexp_extract_all(text, lit_re(CALL_RE), 2).alias("arg"),
+        ).alias("calls"),
     )
 
-    def step(acc, t):
-        c = F.substring(t, 1, 1)
-        ln = F.length(t)
-        is_str = c == F.lit('"')
-        is_open = c.isin(*OPENERS)
-        is_close = c.isin(*CLOSERS)
-        is_comma = (c == F.lit(",")) & (acc.depth == 1)
-        unterminated = is_str & _is_unterminated(t)
-        closes_call = is_close & (acc.depth == 1)
-        new_commas = F.when(is_comma, acc.commas + 1).otherwise(acc.commas)
-        active = ~acc.done
-        return F.struct(
-            F.when(active, acc.pos + ln).otherwise(acc.pos).alias("pos"),
-            F.when(active & is_open, acc.depth + 1)
-            .when(active & is_close, acc.depth - 1)
-            .otherwise(acc.depth)
-            .alias("depth"),
-            F.when(active, new_commas).otherwise(acc.commas).alias("commas"),
-            F.when(active & is_comma & (new_commas == 1), acc.pos + 1)
-            .otherwise(acc.a0)
-            .alias("a0"),
-            F.when(active & is_comma & (new_commas == 2), acc.pos)
-            .when(active & closes_call & (acc.a0 >= 0), acc.pos)
-            .otherwise(acc.a1)
-            .alias("a1"),
-            (acc.done | (active & (unterminated | closes_call | (is_comma & (new_commas == 2))))).alias(
-                "done"
-            ),
-            (acc.bad | (active & unterminated)).alias("bad"),
-        )
-
-    def finish(acc):
-        ok = acc.done & ~acc.bad & (acc.a0 >= 0) & (acc.a1 >= 0)
+    def build(c, k):
+        whole = c.head != F.lit("")
         return F.struct(
-            F.when(ok, acc.a0).alias("a0"),
-            F.when(ok, acc.a1 - acc.a0).alias("alen"),
-            (~ok).alias("malformed"),
-            (acc.done & ~acc.bad).alias("closed"),
+            (k + 1).alias("call_no"),
+            F.when(whole, c.after + F.length(c.head)).alias("arg_start"),
+            F.when(whole, F.length(c.arg)).alias("arg_len"),
+            F.when(whole, c.arg).alias("m_arg"),
+            (~whole).alias("malformed"),
         )
 
-    def scan(length):
-        # With no "(" there is nothing to scan; an empty token list keeps
-        # the fold from walking the text.
-        tokens = F.regexp_extract_all(F.substring(text, open_pos, length), lit_re(CALL_TOKEN_RE), 0)
-        scanned = F.when(open_pos > 0, tokens).otherwise(F.array().cast("array<string>"))
-        return F.aggregate(scanned, init, step, finish)
-
-    # Most calls close within a few kilobytes of their "(": scan a window
-    # first and read on to the end of the text only when the call has not
-    # closed inside it (a result that closed inside the window is final).
-    res = bind(scan(SCAN_WINDOW), lambda w: F.when(w.closed, w).otherwise(scan(1 << 30)))
-    return bind(
-        F.struct(open_pos.alias("open"), res.alias("r")),
-        lambda x: F.struct(
-            x.open.alias("open"),
-            F.when(x.open > 0, x.open + x.r.a0).alias("arg_start"),
-            F.when(x.open > 0, x.r.alen).alias("arg_len"),
-            ((x.open == 0) | x.r.malformed).alias("malformed"),
-        ),
-    )
+    return bind(found, lambda f: F.transform(F.filter(f.calls, lambda c: c.after <= f.last), build))
 
 
 def render_template(m_arg: Column) -> Column:
@@ -287,25 +254,21 @@ def templates_in_text(text: Column) -> Column:
     in text order. Used where a per-file answer is needed without exploding
     (counting a model's templates, re-reading a rewritten model).
     """
-    locs = F.filter(
-        F.transform(keyword_offsets(text), lambda a: locate_call_args(text, a)),
-        lambda loc: loc.open > 0,
-    )
 
-    def rendered(loc):
+    def rendered(call):
         def build(r):
-            bad = loc.malformed | F.coalesce(r.bad, F.lit(True))
+            bad = call.malformed | F.coalesce(r.bad, F.lit(True))
             return F.struct(
-                loc.arg_start.alias("arg_start"),
-                loc.arg_len.alias("arg_len"),
+                call.arg_start.alias("arg_start"),
+                call.arg_len.alias("arg_len"),
                 bad.alias("malformed"),
                 F.when(~bad, r.sql).alias("sql"),
                 F.when(~bad, r.placeholders).alias("placeholders"),
             )
 
-        return bind(render_template(F.substring(text, loc.arg_start, loc.arg_len)), build)
+        return bind(render_template(call.m_arg), build)
 
-    return F.transform(locs, rendered)
+    return F.transform(calls_in_text(text), rendered)
 
 
 def non_empty_templates(calls: Column) -> Column:

@@ -18,15 +18,18 @@ from embedsql.operators.params import expressions_files
 from embedsql.runtime import materialize
 
 _NAME_CHARS = r"\p{L}\p{N}_."
-_HEADER_RE = r"^expression[ \t]+('(?:[^']|'')*'|[^ \n]+)"
+# The name is quoted, with '' for one quote, or runs up to the next space. The
+# repeats are possessive: others recurse once per character.
+_HEADER_RE = r"^expression[ \t]+('[^'\n]*+(?:''[^'\n]*+)*+'|[^ \n]+)"
 
 
 def expression_blocks(models: DataFrame) -> DataFrame:
     """One row per expression: workspace, path, expression, body (string
     literals blanked), is_parameter."""
     e = expressions_files(models)
+    text = F.regexp_replace("text", r"\A\x{FEFF}", "")  # a byte-order mark is no part of the first line
     blocks = e.select(
-        "workspace", "path", F.explode(F.split(F.col("text"), r"(?m)^(?=expression[ \t])", -1)).alias("block")
+        "workspace", "path", F.explode(F.split(text, r"(?m)^(?=expression[ \t])", -1)).alias("block")
     ).filter(F.col("block").rlike(r"^expression[ \t]"))
     raw = F.regexp_extract(F.col("block"), _HEADER_RE, 1)
     name = F.when(raw.startswith("'") & raw.endswith("'") & (F.length(raw) >= 2),

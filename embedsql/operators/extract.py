@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from embedsql.functions.mquery import KEYWORD, keyword_offsets, locate_call_args, render_template
+from embedsql.functions.mquery import KEYWORD, calls_in_text, render_template
 from embedsql.functions.sqltext import is_read_query
 from embedsql.functions.text import dir_indexes, dir_prefix, export_sql_file, path_parts
 from embedsql.operators.layout import resolve_report_roots
@@ -48,22 +48,7 @@ def find_calls(models: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """
     keep = keep or [c for c in models.columns if c != "text"]
     with_kw = models.filter(F.col("text").contains(KEYWORD))
-    exploded = with_kw.select(
-        *keep, "text", F.posexplode(keyword_offsets(F.col("text"))).alias("k", "after")
-    )
-    located = exploded.select(
-        *keep, "text", (F.col("k") + 1).cast("int").alias("call_no"),
-        locate_call_args(F.col("text"), F.col("after")).alias("loc"),
-    ).filter(F.col("loc.open") > 0)
-    return located.select(
-        *keep,
-        "call_no",
-        F.col("loc.arg_start").cast("int").alias("arg_start"),
-        F.col("loc.arg_len").cast("int").alias("arg_len"),
-        F.when(~F.col("loc.malformed"), F.substring(F.col("text"), F.col("loc.arg_start"), F.col("loc.arg_len")))
-        .alias("m_arg"),
-        F.col("loc.malformed").alias("malformed"),
-    )
+    return with_kw.select(*keep, F.inline(calls_in_text(F.col("text"))))
 
 
 def add_templates(calls: DataFrame) -> DataFrame:

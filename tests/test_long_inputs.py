@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from embedsql.functions.mquery import encode_m_string
+from embedsql.functions.mquery import calls_in_text, encode_m_string
 from embedsql.functions.sqltext import is_read_query
 from embedsql.operators.analytics import shared_query_clusters
 from embedsql.operators.components import connected_components
+from embedsql.operators.expressions import expression_blocks
+from embedsql.operators.params import parameter_value, set_parameter
 from embedsql.streaming.commits import commit_stream, edit_sessions
 
 
@@ -16,6 +18,27 @@ def test_long_comment_header(spark):
     assert df.select(is_read_query(F.col("sql"))).first()[0]
 
 
+def test_long_call_arguments(spark):
+    sql = '"' + 'x"", (y' * 100_000 + '"'
+    source = "[" + '("a"),' * 50_000 + "]"
+    text = f"Value.NativeQuery({source}, {sql}) Value.NativeQuery(a, [" + "(1)," * 100_000
+    df = spark.createDataFrame([(text,)], "text string")
+    found = df.select(calls_in_text(F.col("text")).alias("c")).first().c
+    assert [(c.m_arg, c.malformed) for c in found] == [(" " + sql, False), (None, True)]
+    assert text[found[0].arg_start - 1 :][: found[0].arg_len] == " " + sql
+
+
+def test_long_quoted_parameters_and_names(spark):
+    value = 'a""' * 100_000
+    df = spark.createDataFrame([(f'expression url = "{value}" meta\n',)], "text string")
+    row = df.select(parameter_value(F.col("text"), "url"), set_parameter(F.col("text"), "url", F.lit("b"))).first()
+    assert tuple(row) == ('a"' * 100_000, 'expression url = "b" meta\n')
+    texts = ["expression 'open " + "x" * 100_000, "expression '" + "it''s " * 50_000 + "' = 1", "\ufeffexpression a = 1"]
+    files = spark.createDataFrame([("w", "expressions.tmdl", t) for t in texts], "workspace string, path string, text string")
+    names = {r.expression for r in expression_blocks(files).collect()}
+    assert names == {"'open", "it's " * 50_000, "a"}
+
+
 def test_long_chain_of_reports_is_one_cluster(spark):
     rows = [("w", f"r{i:04}", "ok", f"f{i + j}") for i in range(300) for j in (0, 1)]
     catalog = spark.createDataFrame(rows, "workspace string, report string, status string, fingerprint string")
