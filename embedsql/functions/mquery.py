@@ -250,15 +250,15 @@ def encode_m_string(sql: Column, dynamic_pieces: Column, fenced: Column) -> Colu
 def templates_in_text(text: Column) -> Column:
     """All calls of one text, parsed and rendered within the row.
 
-    Returns ``array<struct(arg_start, arg_len, malformed, sql, placeholders)>``
-    in text order. Used where a per-file answer is needed without exploding
-    (counting a model's templates, re-reading a rewritten model).
+    Returns ``array<struct(call_no, arg_start, arg_len, malformed, sql,
+    placeholders)>`` in text order.
     """
 
     def rendered(call):
         def build(r):
             bad = call.malformed | F.coalesce(r.bad, F.lit(True))
             return F.struct(
+                call.call_no.alias("call_no"),
                 call.arg_start.alias("arg_start"),
                 call.arg_len.alias("arg_len"),
                 bad.alias("malformed"),

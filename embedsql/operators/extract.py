@@ -19,8 +19,8 @@ from embedsql.functions.mquery import KEYWORD, calls_in_text, render_template
 from embedsql.functions.sqltext import is_read_query
 from embedsql.functions.text import dir_indexes, dir_prefix, export_sql_file, path_parts
 from embedsql.operators.layout import resolve_report_roots
+from embedsql.operators.parsing import parse_models, parse_texts
 from embedsql.runtime import materialize
-from embedsql.sources.repo import model_texts
 
 
 def mark_first(df: DataFrame, keys: list[str], order: Column, flag: str) -> DataFrame:
@@ -138,9 +138,9 @@ def find_name_collisions(kept_calls: DataFrame) -> DataFrame:
 CATALOG_COLUMNS = ["workspace", "report", "query_dir", "path", "call_no", "sql", "fingerprint", "sql_file", "status"]
 
 
-def catalog_from_models(models: DataFrame, roots: DataFrame) -> DataFrame:
-    """The catalog over model text rows (``model_texts`` or
-    ``scan_model_files``) and resolved roots.
+def catalog_from_parsed(parsed: DataFrame, roots: DataFrame) -> DataFrame:
+    """The catalog over parsed model files (``parse_models``) and resolved
+    roots.
 
     One row per call below a root, with the first status that applies:
     malformed, empty, not_read, duplicate, collision, ok. Keeps the
@@ -149,11 +149,10 @@ def catalog_from_models(models: DataFrame, roots: DataFrame) -> DataFrame:
     # Crawler copies of a file give identical calls: dropping repeated call
     # rows here is what makes the input's copies count once, without ever
     # shuffling file contents.
-    found = find_calls(models, keep=["workspace", "report", "path", "stem"]).dropDuplicates(
-        ["workspace", "path", "call_no"]
-    )
-    calls = attach_roots(add_templates(found), roots).drop("root")
-    calls = calls.withColumn("sql_file", export_sql_file(F.col("stem"))).drop("stem", "m_arg", "arg_start", "arg_len")
+    found = parsed.select("workspace", "report", "path", "stem", F.inline("calls"))
+    found = found.dropDuplicates(["workspace", "path", "call_no"]).drop("arg_start", "arg_len")
+    calls = attach_roots(found, roots).drop("root")
+    calls = calls.withColumn("sql_file", export_sql_file(F.col("stem"))).drop("stem")
     calls = calls.withColumn(
         "_pre",
         F.when(F.col("malformed"), F.lit("malformed"))
@@ -183,16 +182,23 @@ def catalog_from_models(models: DataFrame, roots: DataFrame) -> DataFrame:
     return reads.select(*cols).unionByName(others.select(*cols))
 
 
-def build_query_catalog(repo_files: DataFrame, report: str | None = None) -> DataFrame:
+def catalog_from_models(models: DataFrame, roots: DataFrame) -> DataFrame:
+    """``catalog_from_parsed`` over model text rows."""
+    return catalog_from_parsed(parse_texts(models), roots)
+
+
+def build_query_catalog(
+    repo_files: DataFrame, report: str | None = None, parsed: DataFrame | None = None
+) -> DataFrame:
     """The extraction job: every call of every model file below a model root,
-    with its template, fingerprint, export name and status.
+    with its template, fingerprint, export name and status. ``parsed`` takes
+    the result of ``parse_models`` over the same files, if there is one.
 
     Columns: workspace, report, query_dir, path, call_no, sql, fingerprint,
     sql_file, status.
     """
-    models = model_texts(repo_files, report, keyword=KEYWORD)
-    roots = resolve_report_roots(repo_files, report)
-    return catalog_from_models(models, roots).select(*CATALOG_COLUMNS)
+    parsed = parse_models(repo_files, report) if parsed is None else parsed
+    return catalog_from_parsed(parsed, resolve_report_roots(repo_files, report)).select(*CATALOG_COLUMNS)
 
 
 def catalog_counts(catalog: DataFrame) -> DataFrame:

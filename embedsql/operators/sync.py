@@ -24,35 +24,25 @@ from pyspark.sql import functions as F
 from embedsql.functions.mquery import (
     KEYWORD,
     encode_m_string,
-    is_fenced_source,
     non_empty_templates,
     templates_in_text,
 )
 from embedsql.functions.sqltext import canonical_sql, is_read_query, placeholder_names
-from embedsql.functions.text import WS_CLASS, export_sql_file, lit_re, name_key, parent_dir, path_parts
+from embedsql.functions.text import export_sql_file, name_key, parent_dir, path_parts
 from embedsql.operators.layout import resolve_query_dirs
+from embedsql.operators.parsing import declared_keys, parse_models
 from embedsql.runtime import materialize
 from embedsql.sources.repo import check_report, is_model_file, model_texts, scan_query_files
 
-_NOT_WORD = r"(?<![\p{L}\p{N}_])"
-# Declared names: after "table" or "query" and white space, or after "name:".
-DECLARATION_RES = [
-    r"(?i)" + _NOT_WORD + r"table" + WS_CLASS + r"+['\"]?([^'\">\r\n]+)",
-    r"(?i)" + _NOT_WORD + r"query" + WS_CLASS + r"+['\"]?([^'\">\r\n]+)",
-    r"(?i)" + _NOT_WORD + r"name:" + WS_CLASS + r"*['\"]?([^'\">\r\n]+)",
-]
-
-
 def sync_models(models: DataFrame) -> DataFrame:
     """Model files sync looks at: lower-case suffix, keyword in the text."""
     return models.filter(is_model_file(F.col("path"), lower_case_only=True) & F.col("text").contains(KEYWORD))
 
 
-def name_keys_of(stem, text) -> F.Column:
+def name_keys_of(stem, declared) -> F.Column:
     """Distinct non-empty normalised names a model file answers to."""
-    declared = [F.regexp_extract_all(text, lit_re(p), 1) for p in DECLARATION_RES]
-    names = F.concat(F.array(stem), *declared)
-    return F.array_distinct(F.filter(F.transform(names, name_key), lambda k: k != F.lit("")))
+    keys = F.concat(F.array(name_key(stem)), declared)
+    return F.array_distinct(F.filter(keys, lambda k: k != F.lit("")))
 
 
 def model_name_keys(models: DataFrame) -> DataFrame:
@@ -61,40 +51,34 @@ def model_name_keys(models: DataFrame) -> DataFrame:
     Columns: workspace, path, name_key.
     """
     m = sync_models(models)
-    return m.select("workspace", "path", F.explode(name_keys_of(F.col("stem"), F.col("text"))).alias("name_key"))
+    return m.select("workspace", "path", F.explode(name_keys_of(F.col("stem"), declared_keys(F.col("text")))).alias("name_key"))
 
 
-def model_facts(models: DataFrame) -> DataFrame:
-    """One narrow pass over the sync model files, keeping no text.
+def model_facts(parsed: DataFrame) -> DataFrame:
+    """What sync needs to know of each parsed model file (``parse_models``),
+    one row per file.
 
     Columns: workspace, model_path, model_parts, export_file, name_keys,
     n_calls, model_sql, model_ph, arg_start, arg_len, multiline, valid_utf8,
     model_is_read.
     """
-    m = sync_models(models)
-    m = m.select(
+    # Copies of a file are removed from these small rows, so model texts are
+    # never shuffled.
+    m = parsed.filter(is_model_file(F.col("path"), lower_case_only=True)).dropDuplicates(["workspace", "path"])
+    m = m.withColumn("_t", non_empty_templates(F.col("calls")))
+    one = F.when(F.size("_t") == 1, F.element_at("_t", 1))
+    return m.select(
         "workspace",
         F.col("path").alias("model_path"),
         path_parts(F.col("path")).alias("model_parts"),
         export_sql_file(F.col("stem")).alias("export_file"),
-        name_keys_of(F.col("stem"), F.col("text")).alias("name_keys"),
-        non_empty_templates(templates_in_text(F.col("text"))).alias("_t"),
-        is_fenced_source(F.col("text")).alias("multiline"),
-        "valid_utf8",
-    )
-    one = F.when(F.size("_t") == 1, F.element_at("_t", 1))
-    return m.select(
-        "workspace",
-        "model_path",
-        "model_parts",
-        "export_file",
-        "name_keys",
+        name_keys_of(F.col("stem"), F.col("declared_keys")).alias("name_keys"),
         F.size("_t").cast("int").alias("n_calls"),
         one.sql.alias("model_sql"),
         one.placeholders.alias("model_ph"),
         one.arg_start.alias("arg_start"),
         one.arg_len.alias("arg_len"),
-        "multiline",
+        F.col("fenced").alias("multiline"),
         "valid_utf8",
         F.coalesce(is_read_query(one.sql), F.lit(False)).alias("model_is_read"),
     )
@@ -138,14 +122,13 @@ def _first_model_by(facts: DataFrame, parents: DataFrame, name_col, alias: str)
     return expanded.groupBy("workspace", "parent", "_name").agg(F.min("_m").model_path.alias(alias))
 
 
-def match_all(repo_files: DataFrame, report: str | None = None) -> DataFrame:
+def match_all(repo_files: DataFrame, report: str | None = None, parsed: DataFrame | None = None) -> DataFrame:
     """Every sync query file with its match (model columns null when none),
-    and the facts of the matched model."""
+    and the facts of the matched model. ``parsed`` takes the result of
+    ``parse_models`` over the same files, if there is one."""
     check_report(repo_files, report)
     queries = sync_query_files(repo_files, report)
-    # Facts are computed per crawled row and copies removed afterwards, so
-    # model texts are never shuffled.
-    facts = materialize(model_facts(model_texts(repo_files, report, keyword=KEYWORD)).dropDuplicates(["workspace", "model_path"]))
+    facts = materialize(model_facts(parse_models(repo_files, report) if parsed is None else parsed))
     parents = queries.select("workspace", "parent").distinct()
     by_export = _first_model_by(facts, parents, F.col("export_file"), "exact_model")
     by_key = _first_model_by(
@@ -250,11 +233,11 @@ def rewrite_models(encoded: DataFrame, models: DataFrame) -> DataFrame:
 SYNC_COLUMNS = ["workspace", "report", "sql_path", "model_path", "status", "new_text"]
 
 
-def sync_from(repo_files: DataFrame, report: str | None = None) -> DataFrame:
+def sync_from(repo_files: DataFrame, report: str | None = None, parsed: DataFrame | None = None) -> DataFrame:
     """All sync columns, including internals used by reports."""
     # Four branches below start from the matches; store them once (small
     # rows, no file text).
-    matched = materialize(match_all(repo_files, report))
+    matched = materialize(match_all(repo_files, report, parsed))
     models = model_texts(repo_files, report, keyword=KEYWORD)
     single = matched.filter(F.col("n_calls") == 1)
     last = single.groupBy("workspace", "model_path").agg(F.max(path_parts(F.col("sql_path"))).alias("_last"))
@@ -262,7 +245,7 @@ def sync_from(repo_files: DataFrame, report: str | None = None) -> DataFrame:
         "superseded", F.coalesce(path_parts(F.col("sql_path")) < F.col("_last"), F.lit(False))
     )
     drift = with_drift(matched.filter(~F.col("superseded")))
-    rewritten = with_rewrite(with_encoding(drift), models).select("workspace", "sql_path", "new_text", "safe")
+    rewritten = with_rewrite(with_encoding(drift), models).select("workspace", "sql_path", "text", "new_text", "safe")
     out = matched.join(drift.select("workspace", "sql_path", "drifted"), ["workspace", "sql_path"], "left").join(
         rewritten, ["workspace", "sql_path"], "left"
     )
@@ -279,12 +262,14 @@ def sync_from(repo_files: DataFrame, report: str | None = None) -> DataFrame:
     return out.withColumn("new_text", F.when(F.col("status").isin("updated", "unsafe_rewrite"), F.col("new_text")))
 
 
-def sync_query_sources(repo_files: DataFrame, report: str | None = None) -> DataFrame:
+def sync_query_sources(
+    repo_files: DataFrame, report: str | None = None, parsed: DataFrame | None = None
+) -> DataFrame:
     """The sync job: one row per query file with its status.
 
     Columns: workspace, report, sql_path, model_path, status, new_text.
     """
-    return sync_from(repo_files, report).select(*SYNC_COLUMNS)
+    return sync_from(repo_files, report, parsed).select(*SYNC_COLUMNS)
 
 
 def placeholder_changes(matched: DataFrame) -> DataFrame:
@@ -305,7 +290,7 @@ def placeholder_changes(matched: DataFrame) -> DataFrame:
     return d.filter((F.size("added") > 0) | (F.size("removed") > 0))
 
 
-def unsynced_models(repo_files: DataFrame, matched: DataFrame) -> DataFrame:
+def unsynced_models(repo_files: DataFrame, parsed: DataFrame) -> DataFrame:
     """Model files below a syncable queries folder's parent with exactly one
     read query that no query file matches.
 
@@ -314,8 +299,8 @@ def unsynced_models(repo_files: DataFrame, matched: DataFrame) -> DataFrame:
     qdirs = resolve_query_dirs(repo_files).filter("syncable").select(
         "workspace", "report", "query_dir", parent_dir(F.col("query_dir")).alias("parent")
     )
-    facts = model_facts(model_texts(repo_files, keyword=KEYWORD)).dropDuplicates(["workspace", "model_path"])
-    facts = facts.filter((F.col("n_calls") == 1) & F.col("model_is_read"))
+    matched = match_all(repo_files, parsed=parsed)
+    facts = model_facts(parsed).filter((F.col("n_calls") == 1) & F.col("model_is_read"))
     n = F.size("model_parts")
     expanded = facts.select(
         "workspace",

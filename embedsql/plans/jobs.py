@@ -18,6 +18,7 @@ from embedsql.operators import reformat as R
 from embedsql.operators import sync as S
 from embedsql.operators import tree as T
 from embedsql.operators.layout import resolve_query_dirs, resolve_report_roots
+from embedsql.operators.parsing import parse_models
 from embedsql.operators.summary import summarize_run
 from embedsql.runtime import materialize
 from embedsql.sinks.files import apply_to_tree, changed_file_actions, query_catalog_actions
@@ -240,7 +241,7 @@ def run_placeholder_changes(spark, tables_dir):
 
 def run_unsynced_models(spark, tables_dir):
     repo = _repo(spark, tables_dir)
-    return S.unsynced_models(repo, S.match_all(repo))
+    return S.unsynced_models(repo, materialize(parse_models(repo)))
 
 
 def run_drift_summary_by_report(spark, tables_dir):
@@ -278,11 +279,7 @@ def run_format_query_files(spark, tables_dir):
 def changes_to_write(repo: DataFrame) -> DataFrame:
     """New texts from sync (updated models) and format (formatted query
     files), with each file's current text as those jobs read it."""
-    sync = S.sync_query_sources(repo).filter(F.col("status") == "updated")
-    models = model_texts(repo, keyword=KEYWORD).select("workspace", F.col("path").alias("model_path"), "text")
-    models = models.join(sync.select("workspace", "model_path"), ["workspace", "model_path"], "left_semi")
-    models = models.dropDuplicates(["workspace", "model_path"])
-    from_sync = sync.join(models, ["workspace", "model_path"]).select(
+    from_sync = S.sync_from(repo).filter(F.col("status") == "updated").select(
         "workspace", F.col("model_path").alias("path"), "text", "new_text"
     )
     fmt = R.format_query_files(repo, R.trim_line_ends).filter(F.col("status") == "formatted")
@@ -299,9 +296,10 @@ def run_write_changed_files(spark, tables_dir):
 
 def run_summarize_run(spark, tables_dir):
     repo = _repo(spark, tables_dir)
+    parsed = materialize(parse_models(repo))
     return summarize_run(
-        X.build_query_catalog(repo),
-        S.sync_query_sources(repo),
+        X.build_query_catalog(repo, parsed=parsed),
+        S.sync_query_sources(repo, parsed=parsed),
         R.format_query_files(repo, R.trim_line_ends),
     )
 

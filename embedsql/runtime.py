@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.utils import AnalysisException
 
 
 class CheckpointDirMissing(RuntimeError):
@@ -35,6 +36,14 @@ def has_checkpoint_dir(spark: SparkSession) -> bool:
     return True
 
 
+def read_store(spark: SparkSession, path: str) -> DataFrame | None:
+    """A Parquet folder that jobs append to; None before the first append."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and reuse it.
 

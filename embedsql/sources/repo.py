@@ -109,7 +109,8 @@ def model_texts(repo_files: DataFrame, report: str | None = None, keyword: str |
     The same columns as ``scan_model_files`` but without the shuffle that
     removes exact copies: jobs that parse the text do it row by row and
     remove copies from their much smaller results instead, so file
-    contents are not shuffled for that. With ``keyword``, files whose bytes
+    contents are not shuffled for that. ``content_key`` is the MD5 of the
+    bytes. With ``keyword``, files whose bytes
     are valid UTF-8 and do not contain it are dropped before decoding (a
     file with invalid bytes is kept: dropping a byte can join a keyword).
     """
@@ -121,7 +122,7 @@ def model_texts(repo_files: DataFrame, report: str | None = None, keyword: str |
         raw = F.col("content").cast("string")
         files = files.filter(raw.contains(keyword) | ~F.is_valid_utf8(raw))
     files = spread(files.select("workspace", "report", "path", "content"), "workspace", "path")
-    return _decoded(files)
+    return _decoded(files, F.unhex(F.md5("content")).alias("content_key"))
 
 
 def scan_model_files(repo_files: DataFrame, report: str | None = None) -> DataFrame:
@@ -140,7 +141,7 @@ def scan_model_files(repo_files: DataFrame, report: str | None = None) -> DataFr
     return _decoded(distinct_files(files))
 
 
-def _decoded(files: DataFrame) -> DataFrame:
+def _decoded(files: DataFrame, *more: Column) -> DataFrame:
     text, valid = decode_lossy(F.col("content"))
     name = file_name(F.col("path"))
     return files.select(
@@ -151,6 +152,7 @@ def _decoded(files: DataFrame) -> DataFrame:
         suffix_of(name).alias("suffix"),
         normalize_newlines(text).alias("text"),
         valid.alias("valid_utf8"),
+        *more,
     )
 
 
