@@ -235,7 +235,7 @@ SYNC_COLUMNS = ["workspace", "report", "sql_path", "model_path", "status", "new_
 
 def sync_from(repo_files: DataFrame, report: str | None = None, parsed: DataFrame | None = None) -> DataFrame:
     """All sync columns, including internals used by reports."""
-    # Four branches below start from the matches; store them once (small
+    # Three branches below start from the matches; store them once (small
     # rows, no file text).
     matched = materialize(match_all(repo_files, report, parsed))
     models = model_texts(repo_files, report, keyword=KEYWORD)
@@ -244,7 +244,8 @@ def sync_from(repo_files: DataFrame, report: str | None = None, parsed: DataFram
     matched = matched.join(last, ["workspace", "model_path"], "left").withColumn(
         "superseded", F.coalesce(path_parts(F.col("sql_path")) < F.col("_last"), F.lit(False))
     )
-    drift = with_drift(matched.filter(~F.col("superseded")))
+    # Comparing is costly text work, and two branches below need its outcome.
+    drift = materialize(with_drift(matched.filter(~F.col("superseded"))))
     rewritten = with_rewrite(with_encoding(drift), models).select("workspace", "sql_path", "text", "new_text", "safe")
     out = matched.join(drift.select("workspace", "sql_path", "drifted"), ["workspace", "sql_path"], "left").join(
         rewritten, ["workspace", "sql_path"], "left"

@@ -7,6 +7,8 @@ jobs that need them, ``file_commits``, ``param_requests`` and
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,13 +22,22 @@ from embedsql.operators import tree as T
 from embedsql.operators.layout import resolve_query_dirs, resolve_report_roots
 from embedsql.operators.parsing import parse_models
 from embedsql.operators.summary import summarize_run
-from embedsql.runtime import materialize
+from embedsql.plans.release import release_report_tree
+from embedsql.runtime import checkpoint_dir, materialize
 from embedsql.sinks.files import apply_to_tree, changed_file_actions, query_catalog_actions
+from embedsql.sinks.tree_store import adopt_tree, publish_changes, read_tree, store_actions
 from embedsql.functions.mquery import KEYWORD
 from embedsql.functions.text import file_name
 from embedsql.sources.repo import model_texts, read_table, scan_model_files, scan_query_files
 
 
+def _tree_store(spark: SparkSession, tables_dir: str) -> str:
+    """A new store whose first tree is the crawled table, read in place."""
+    store = f"{checkpoint_dir(spark)}/trees/{uuid.uuid4().hex}"
+    adopt_tree(spark, store, f"{tables_dir.rstrip('/')}/repo_files.parquet")
+    return store
+
+
 def _repo(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "repo_files")
 
@@ -105,10 +116,12 @@ def run_extract_query_catalog(spark, tables_dir):
 
 
 def run_write_query_catalog(spark, tables_dir):
-    repo = _repo(spark, tables_dir)
-    roots = resolve_report_roots(repo)
-    catalog = X.catalog_from_models(model_texts(repo, keyword=KEYWORD), roots)
-    return query_catalog_actions(catalog, roots, repo)
+    store = _tree_store(spark, tables_dir)
+    tree = read_tree(spark, store)
+    roots = resolve_report_roots(tree)
+    actions = materialize(query_catalog_actions(X.catalog_from_parsed(parse_models(tree), roots), roots, tree))
+    store_actions(actions, tree, store)
+    return actions
 
 
 # ---- catalog reports ------------------------------------------------------------
@@ -291,7 +304,11 @@ def changes_to_write(repo: DataFrame) -> DataFrame:
 
 
 def run_write_changed_files(spark, tables_dir):
-    return changed_file_actions(changes_to_write(_repo(spark, tables_dir)))
+    store = _tree_store(spark, tables_dir)
+    tree = read_tree(spark, store)
+    actions = materialize(changed_file_actions(changes_to_write(tree)))
+    store_actions(actions, tree, store)
+    return actions
 
 
 def run_summarize_run(spark, tables_dir):
@@ -366,7 +383,15 @@ def run_onboard_merchant_report(spark, tables_dir):
 # ---- commits ----------------------------------------------------------------------
 
 def run_apply_file_commits(spark, tables_dir):
-    return C.apply_file_commits(_repo(spark, tables_dir), read_table(spark, tables_dir, "file_commits"))
+    store = _tree_store(spark, tables_dir)
+    publish_changes(C.commit_changes(read_tree(spark, store), read_table(spark, tables_dir, "file_commits")), store)
+    return C.tree_state_of(read_tree(spark, store))
+
+
+def run_release_report_tree(spark, tables_dir):
+    names = ("file_commits", "param_requests", "environments")
+    tables = [read_table(spark, tables_dir, name) for name in names]
+    return release_report_tree(spark, _tree_store(spark, tables_dir), *tables, R.trim_line_ends)
 
 
 def run_file_version_history(spark, tables_dir):

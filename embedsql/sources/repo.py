@@ -65,6 +65,14 @@ def distinct_files(repo_files: DataFrame) -> DataFrame:
     return repo_files.dropDuplicates(["workspace", "path"])
 
 
+def repeated_files(repo_files: DataFrame) -> DataFrame:
+    """One row of each file that is listed more than once. These are few and
+    found by their names alone, so no other file's content is shuffled."""
+    key = ["workspace", "path"]
+    repeated = repo_files.groupBy(*key).count().where("count > 1").select(*key)
+    return repo_files.join(repeated, key, "left_semi").dropDuplicates(key)
+
+
 def check_report(repo_files: DataFrame, report: str | None) -> None:
     """Fail fast when ``report`` names no report folder of the tree."""
     if report is None:
@@ -88,17 +96,17 @@ def is_model_file(path: Column, lower_case_only: bool = False) -> Column:
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Hash-partition by ``keys`` when the input arrives in fewer partitions
-    than the session has cores (a small table stored as one file), since
-    the text parsing that follows is CPU-heavy per row. Large inputs already
-    arrive in many splits and are left as they are: no shuffle is added."""
+    """Hash-partition by ``keys`` when the input is stored in fewer files than
+    the session has cores (a small table), since the text parsing that follows
+    is CPU-heavy per row. Large inputs already arrive in many splits and are
+    left as they are: no shuffle is added. Only file names are looked at;
+    counting partitions would run the joins of a derived tree."""
     try:
         cores = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
     except Exception:
-        # Sessions without RDD access (remote clients) keep the input as is.
+        # Sessions without a context (remote clients) keep the input as is.
         return df
-    if partitions >= cores:
+    if not 0 < len(df.inputFiles()) < cores:
         return df
     return df.repartition(cores * 2, *keys)
 
@@ -138,7 +146,9 @@ def scan_model_files(repo_files: DataFrame, report: str | None = None) -> DataFr
         F.col("content").isNotNull() & is_model_file(F.col("path"))
     )
     files = spread(files.select("workspace", "report", "path", "content"), "workspace", "path")
-    return _decoded(distinct_files(files))
+    copies = repeated_files(files)
+    others = files.join(copies.select("workspace", "path"), ["workspace", "path"], "left_anti")
+    return _decoded(others.unionByName(copies))
 
 
 def _decoded(files: DataFrame, *more: Column) -> DataFrame:
