@@ -19,6 +19,7 @@ from embedsql.operators import params as P
 from embedsql.operators import reformat as R
 from embedsql.operators import sync as S
 from embedsql.operators import tree as T
+from embedsql.operators.history import catalog_history_by_commit
 from embedsql.operators.layout import resolve_query_dirs, resolve_report_roots
 from embedsql.operators.parsing import parse_models
 from embedsql.operators.summary import summarize_run
@@ -394,6 +395,10 @@ def run_release_report_tree(spark, tables_dir):
     return release_report_tree(spark, _tree_store(spark, tables_dir), *tables, R.trim_line_ends)
 
 
+def run_catalog_history_by_commit(spark, tables_dir):
+    return catalog_history_by_commit(_repo(spark, tables_dir), read_table(spark, tables_dir, "file_commits"))
+
+
 def run_file_version_history(spark, tables_dir):
     return C.file_version_history(_repo(spark, tables_dir), read_table(spark, tables_dir, "file_commits"))
 
