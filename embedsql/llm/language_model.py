@@ -1,95 +1,66 @@
-"""Score texts by prediction by partial matching over the bytes of words."""
+"""Score texts by prediction by partial matching over their bytes."""
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from embedsql.llm.arrays import map_slices, store
 
+#: Bytes of context. A run of bytes is one integer: the language in the top
+#: byte, the context, and last the byte that follows it.
 ORDER = 5
-SLICE_GRAMS = 2_000_000
 KIND = 0xFF << 8 * (ORDER + 1)
-BLOCKS = """chunk string, doc_ids array<long>, held_out array<boolean>, sizes array<int>, places array<int>,
-words array<string>, kinds array<int>, counts array<long>"""
+#: Ends each text and stands before it; no UTF-8 text holds this byte.
+EDGE = b"\xff"
+SEGMENT = 1 << 20
+BLOCKS = """chunk string, doc_ids array<long>, held_out array<boolean>, kinds array<int>, texts array<string>,
+sizes array<int>, places array<int>, words array<string>, word_counts array<long>, runs array<long>, run_counts array<long>"""
 SCORES = """doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long,
 base_score double, score double"""
 
 
-def word_grams(words: pa.Array, kinds: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """For each byte of each word and the blank that ends it: the ORDER bytes
-    before it and itself as one integer, and the number of the word. Blanks
-    stand before the word, so its start is a context too. The top byte is the
-    word's language, so each language has a trie of its own."""
-    encoded = [b" " * ORDER + w.encode() + b" " for w in words.to_pylist()]
-    sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
-    data = np.frombuffer(b"".join(encoded), np.uint8).astype(np.int64)
-    gram = np.zeros(len(data), np.int64)
-    for back in range(ORDER, -1, -1):
-        gram[ORDER:] = gram[ORDER:] << 8 | data[ORDER - back : len(data) - back]
-    word = np.repeat(np.arange(len(sizes)), sizes)
-    own = np.arange(len(data)) - np.repeat(np.cumsum(sizes) - sizes, sizes) >= ORDER
-    kind = kinds.to_numpy().astype(np.int64)[word] << 8 * (ORDER + 1)
-    return (gram & (1 << 8 * (ORDER + 1)) - 1 | kind)[own], word[own]
-
-
-class Trie:
-    """Counts by context for each order, as sorted arrays. ``low`` holds the
-    pairs of neighbouring bytes of the whole corpus, at most 65,536 for each
-    of at most 256 languages."""
-
-    def __init__(self, grams: np.ndarray, counts: np.ndarray, low: np.ndarray, low_counts: np.ndarray):
-        self.levels = []
-        above = None
-        for order in range(ORDER, -1, -1):
-            source, number = (grams, counts) if order > 1 else (low, low_counts)
-            mask = (1 << 8 * (order + 1)) - 1 | KIND
-            keys, at = np.unique(source & mask, return_inverse=True)
-            n = np.bincount(at, number, len(keys))
-            contexts, of = np.unique(keys >> 8, return_inverse=True)
-            if above is not None:  # what is excluded here after an escape from the order above
-                upper, upper_of, level = above
-                level["excluded"] = np.bincount(upper_of, n[np.searchsorted(keys, upper & mask)], len(level["contexts"]))
-            level = {"mask": mask, "keys": keys, "n": n, "contexts": contexts, "excluded": np.zeros(len(contexts))}
-            level |= {"total": np.bincount(of, n, len(contexts)), "symbols": np.bincount(of, minlength=len(contexts))}
-            self.levels.append(level)
-            above = keys, of, level
-
-    def log10(self, grams: np.ndarray) -> np.ndarray:
-        """Log probability of each gram's last byte after the bytes before.
-        From a context that never saw the byte, the model escapes to the next
-        shorter one, where the symbols seen above no longer count."""
-        out = np.zeros(len(grams))
-        at = np.arange(len(grams))
-        gone, used = np.zeros(len(grams)), np.zeros(len(grams))
-        for level in self.levels:
-            if not len(level["keys"]):
-                continue
-            key = grams[at] & level["mask"]
-            k = np.minimum(np.searchsorted(level["keys"], key), len(level["keys"]) - 1)
-            c = np.minimum(np.searchsorted(level["contexts"], key >> 8), len(level["contexts"]) - 1)
-            seen, known = level["keys"][k] == key, level["contexts"][c] == key >> 8
-            fresh = level["symbols"][c] - used
-            whole = np.where(known, level["total"][c] - gone + fresh, 1)
-            part = np.where(seen, level["n"][k], np.where(known & (fresh > 0), fresh, whole))
-            out[at] += np.log10(part / np.where(whole > 0, whole, 1), where=whole > 0, out=np.zeros(len(at)))
-            left = ~seen
-            at = at[left]
-            gone, used = (np.where(known, x[c], 0)[left] for x in (level["excluded"], level["symbols"]))
-        out[at] -= np.log10(256 - used)
-        return out
+def byte_runs(texts: pa.Array, kinds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The run that ends at each byte of the texts and at their ends, and the
+    number of the text; a segment at a time, so long texts need little memory."""
+    encoded = [EDGE * ORDER + t.encode() + EDGE for t in texts.to_pylist()]
+    starts = np.cumsum([0, *map(len, encoded)])
+    data = np.frombuffer(b"".join(encoded), np.uint8)
+    for begin in range(0, len(data), SEGMENT):
+        at = np.arange(begin, min(begin + SEGMENT, len(data)))
+        text = np.searchsorted(starts, at, side="right") - 1
+        own = at - starts[text] >= ORDER
+        at, text = at[own], text[own]
+        run = kinds[text].astype(np.int64)
+        for back in range(ORDER, -1, -1):
+            run = run << 8 | data[at - back]
+        yield run, text
+
+
+def count_runs(texts: pa.Array, kinds: np.ndarray, train: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct runs of the texts, sorted, and how often training texts hold each."""
+    runs, counts = [np.zeros(0, np.int64)], [np.zeros(0)]
+    for run, text in byte_runs(texts, kinds):
+        keys, at = np.unique(run, return_inverse=True)
+        runs.append(keys)
+        counts.append(np.bincount(at, train[text], len(keys)))
+    keys, at = np.unique(np.concatenate(runs), return_inverse=True)
+    return keys, np.bincount(at, np.concatenate(counts), len(keys)).astype(np.int64)
 
 
 def _blocks(batch: pa.RecordBatch) -> pa.RecordBatch:
-    """One row for a slice of documents: their tokens as places in the list of
-    distinct words, with each word's count in the training documents. The end
-    of a text is the empty word."""
-    split = pc.split_pattern_regex(pc.ascii_lower(batch.column("text")), r"[ \t-\r]+")
+    """One row for a slice of documents: their texts, their tokens as places in
+    the list of distinct words, and the distinct runs of bytes. Words and runs
+    have their counts in the training documents; the end of a text is the
+    empty word."""
+    texts = pc.utf8_trim(pc.replace_substring_regex(pc.ascii_lower(batch.column("text")), r"[ \t-\r]+", " "), " ")
+    split = pc.split_pattern(texts, " ")
     sizes = pc.list_value_length(split).to_numpy(zero_copy_only=False)
     coded = pc.dictionary_encode(pa.concat_arrays([split.flatten(), pa.array([""])]))
     places = coded.indices.to_numpy()[:-1]
@@ -98,20 +69,20 @@ def _blocks(batch: pa.RecordBatch) -> pa.RecordBatch:
     document, places = document[places != end], places[places != end]
     last = np.searchsorted(document, np.arange(len(sizes)), side="right")
     places, document = np.insert(places, last, end), np.insert(document, last, np.arange(len(sizes)))
-    kind = batch.column("kind").to_numpy()
-    entries, places = np.unique(places.astype(np.int64) << 8 | kind[document], return_inverse=True)
-    words = coded.dictionary.take(pa.array(entries >> 8))
     train = ~batch.column("held_out").to_numpy(zero_copy_only=False)
-    counts = np.bincount(places[train[document]], minlength=len(words))
+    runs, run_counts = count_runs(texts, batch.column("kind").to_numpy(), train)
     row = {
         "chunk": uuid.uuid4().hex,
         "doc_ids": batch.column("doc_id"),
         "held_out": batch.column("held_out"),
+        "kinds": batch.column("kind"),
+        "texts": texts,
         "sizes": pa.array(np.bincount(document, minlength=len(sizes)), pa.int32()),
         "places": pa.array(places, pa.int32()),
-        "words": words,
-        "kinds": pa.array(entries & 0xFF, pa.int32()),
-        "counts": pa.array(counts, pa.int64()),
+        "words": coded.dictionary,
+        "word_counts": pa.array(np.bincount(places[train[document]], minlength=len(coded.dictionary)), pa.int64()),
+        "runs": pa.array(runs),
+        "run_counts": pa.array(run_counts),
     }
     whole = [
         pa.array([v]) if isinstance(v, str) else pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), v)
@@ -120,82 +91,110 @@ def _blocks(batch: pa.RecordBatch) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(whole, list(row))
 
 
-def train_grams(words: DataFrame) -> DataFrame:
-    """Counts of all byte runs in the training words."""
+def context_rows(runs: DataFrame, order: int) -> DataFrame:
+    """One row per context of ``order`` bytes, with the bytes that followed it
+    in training, 256 at most, and how often each did."""
+    cut = F.col("run").bitwiseAND(F.lit((1 << 8 * (order + 1)) - 1 | KIND))
+    counts = runs.filter("n > 0").groupBy(cut.alias("run")).agg(F.sum("n").alias("n"))
+    follower = F.struct(F.col("run").bitwiseAND(0xFF).alias("byte"), "n")
+    return counts.groupBy(_context("run", order).alias("context")).agg(F.collect_list(follower).alias("next"))
+
+
+def _context(run: str, order: int) -> Column:
+    return F.shiftright(F.col(run).bitwiseAND(F.lit((1 << 8 * (order + 1)) - 1 | KIND)), 8)
+
+
+def _total(followers: Column) -> Column:
+    return F.aggregate(followers, F.lit(0).cast("long"), lambda n, x: n + x["n"])
 
-    def run(batches):
-        for batch in batches:
-            gram, word = word_grams(batch.column("word"), batch.column("kind"))
-            keys, at = np.unique(gram, return_inverse=True)
-            n = np.bincount(at, batch.column("c").to_numpy()[word], len(keys)).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n)], ["gram", "n"])
-
-    return words.filter("c > 0").mapInArrow(run, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-
-
-def word_scores(words: DataFrame, grams: DataFrame) -> DataFrame:
-    """Add the model's log probability to each word. The trie is cut by the
-    last two context bytes into parts of about SLICE_GRAMS rows, and the words
-    meet one part after the other, so what is sent to the tasks stays bounded."""
-    low = grams.groupBy(F.col("gram").bitwiseAND(F.lit(KIND | 0xFFFF)).alias("gram")).agg(F.sum("n").alias("n")).toArrow()
-    low = [low.column(i).to_numpy() for i in (0, 1)]
-    parts = max(1, -(-grams.count() // SLICE_GRAMS))
-    words = words.withColumn("score", F.lit(0.0))
-    for part in range(parts):
-        branch = F.shiftright("gram", 8).bitwiseAND(0xFFFF)
-        table = grams.filter(branch % parts == part).toArrow()
-        shared = words.sparkSession.sparkContext.broadcast([table.column(i).to_numpy() for i in (0, 1)])
-
-        def run(batches, part=part, shared=shared):
-            trie = Trie(*shared.value, *low)
-            for batch in batches:
-                gram, word = word_grams(batch.column("word"), batch.column("kind"))
-                own = (gram >> 8 & 0xFFFF) % parts == part
-                keys, at = np.unique(gram[own], return_inverse=True)
-                added = np.bincount(word[own], trie.log10(keys)[at], batch.num_rows)
-                score = pa.array(batch.column("score").to_numpy() + added)
-                yield pa.RecordBatch.from_arrays([*batch.columns[:-1], score], batch.schema.names)
-
-        words = words.mapInArrow(run, words.schema)
-    return words
+
+def run_scores(runs: DataFrame) -> DataFrame:
+    """Log10 probability (score) of the last byte of each run after the bytes
+    before it; ``runs`` has each run once, with its training count n.
+
+    A context gives one part of its probability for each time a byte followed
+    it and one for each distinct byte; the latter are the chance of a byte not
+    seen there. Such a byte escapes to the context that is one byte shorter,
+    where the bytes seen in the longer one no longer count. Only runs that
+    escape meet the shorter contexts. After the last, all bytes not seen are
+    equally likely.
+    """
+    follower = F.struct(F.col("run").bitwiseAND(0xFF).alias("byte"), "n", "run")
+    longest = runs.groupBy(_context("run", ORDER).alias("context")).agg(F.collect_list(follower).alias("next"))
+    seen = F.filter("next", lambda x: x["n"] > 0)
+    longest = store(longest.select(F.filter("next", lambda x: x["n"] == 0).alias("new"), seen.alias("next")))
+    whole = _total(F.col("next")) + F.size("next")
+    found = longest.select(whole.alias("whole"), F.explode("next").alias("x")).select("x.run", F.log10(F.col("x.n") / F.col("whole")).alias("score"))
+    escape = F.when(F.size("next") > 0, F.log10(F.size("next") / whole)).otherwise(0.0)
+    left = longest.filter("size(new) > 0").select(
+        F.explode("new.run").alias("run"), escape.alias("score"), F.col("next.byte").alias("seen")
+    )
+    for order in range(ORDER - 1, -1, -1):
+        met = left.withColumn("context", _context("run", order)).join(context_rows(runs, order), "context", "left")
+        followers = F.coalesce("next", F.array().cast("array<struct<byte:bigint,n:bigint>>"))
+        fresh = F.filter(followers, lambda x: ~F.array_contains("seen", x["byte"]))
+        met = met.withColumn("fresh", fresh)
+        own = F.filter("fresh", lambda x: x["byte"] == F.col("run").bitwiseAND(0xFF))
+        met = met.select("run", "score", "seen", "fresh", _total(F.col("fresh")).alias("total"), _total(own).alias("n"))
+        part = F.when(F.col("n") > 0, F.col("n")).otherwise(F.size("fresh"))
+        step = F.when(F.size("fresh") > 0, F.log10(part / (F.col("total") + F.size("fresh")))).otherwise(0.0)
+        met = store(met.select("run", "n", (F.col("score") + step).alias("score"), F.concat("seen", "fresh.byte").alias("seen")))
+        found = found.union(met.filter("n > 0").select("run", "score"))
+        left = met.filter("n = 0").drop("n")
+    return found.union(left.select("run", F.col("score") - F.log10(256 - F.size("seen"))))
+
+
+def _returned(entries: DataFrame, values: DataFrame, key: str, value: str) -> DataFrame:
+    """For each chunk the values of its keys, in the order of their places."""
+    pairs = F.sort_array(F.collect_list(F.struct("place", value)))
+    return entries.join(values, key).groupBy("chunk").agg(pairs[value].alias(value))
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
     """Log10 probability of each text under the byte model (score) and under
     word frequencies (base_score). Both learn from the documents whose
     crc32(doc_id) mod 7 is not 2; the others are held out. The byte model
-    keeps languages (lang) apart; null is a language of its own.
+    reads on across words, with white space as one blank, and keeps languages
+    (lang) apart; null is a language of its own.
+
+    Documents are kept in slices of bounded size. Distinct words and runs of
+    bytes leave a slice once each, are scored for the whole corpus, and come
+    back to be summed by document.
 
     A null or empty text has the end token alone. Repeated rows count and are
     scored each; other columns are left out.
     """
     held = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
-    kind = (F.crc32(F.coalesce("lang", F.lit(""))) % 256).cast("int")
+    kind = (F.crc32(F.coalesce("lang", F.lit(""))) % 128).cast("int")
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), held.alias("held_out"), kind.alias("kind"))
     blocks = store(map_slices(texts, _blocks, BLOCKS))
-    entries = blocks.select(
-        "chunk", F.posexplode(F.arrays_zip("words", "kinds", "counts")).alias("place", "x")
-    ).select("chunk", "place", F.col("x.words").alias("word"), F.col("x.kinds").alias("kind"), F.col("x.counts").alias("n"))
-    words = entries.groupBy("word", "kind").agg(F.sum("n").alias("c"))
-    words = store(words.withColumn("all_c", F.sum("c").over(Window.partitionBy("word"))))
-    seen = words.groupBy("word").agg(F.sum("c").alias("c")).filter("c > 0")
-    total, distinct = seen.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
-    known = word_scores(words, store(train_grams(words)))
-    found = entries.select("chunk", "place", "word", "kind").join(known, ["word", "kind"])
-    lists = found.groupBy("chunk").agg(F.sort_array(F.collect_list(F.struct("place", "all_c", "score"))).alias("found"))
-    rows = blocks.drop("words", "kinds", "counts").join(lists, "chunk")
-    rows = rows.select("doc_ids", "held_out", "sizes", "places", "found.all_c", "found.score")
+
+    def entries(keys: str, counts: str, key: str) -> DataFrame:
+        each = blocks.select("chunk", F.posexplode(F.arrays_zip(keys, counts)).alias("place", "x"))
+        return each.select("chunk", "place", F.col(f"x.{keys}").alias(key), F.col(f"x.{counts}").alias("n"))
+
+    in_words, in_runs = entries("words", "word_counts", "word"), entries("runs", "run_counts", "run")
+    words = store(in_words.groupBy("word").agg(F.sum("n").alias("c")))
+    total, distinct = words.filter("c > 0").agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
+    runs = store(in_runs.groupBy("run").agg(F.sum("n").alias("n")))
+    counts = _returned(in_words.drop("n"), words, "word", "c")
+    scores = _returned(in_runs.drop("n"), run_scores(runs), "run", "score")
+    rows = blocks.drop("words", "word_counts", "run_counts").join(counts, "chunk").join(scores, "chunk")
+    rows = rows.select("doc_ids", "held_out", "kinds", "texts", "sizes", "places", "runs", "c", "score")
 
     def run(batches):
         for batch in batches:
             for i in range(batch.num_rows):
-                ids, held, sizes, places, c, score = (x[i].values for x in batch.columns)
-                sizes, places, c = sizes.to_numpy(), places.to_numpy(), c.to_numpy()
+                ids, held, kinds, texts, sizes, places, runs, c, score = (x[i].values for x in batch.columns)
+                sizes, places, c, runs, score = (x.to_numpy() for x in (sizes, places, c, runs, score))
                 starts = np.cumsum(sizes) - sizes
                 base = np.log10((c + 1) / (total + distinct + 1))
-                sums = [np.add.reduceat(x[places], starts) for x in ((c > 0).astype(np.int64), base, score.to_numpy())]
+                known, base = (np.add.reduceat(x[places], starts) for x in ((c > 0).astype(np.int64), base))
+                sums = np.zeros(len(ids))
+                for keys, text in byte_runs(texts, kinds.to_numpy()):
+                    sums += np.bincount(text, score[np.searchsorted(runs, keys)], len(ids))
                 full = pa.array(np.full(len(ids), total))
-                columns = [ids, held, pa.array(sizes, pa.int64()), pa.array(sums[0]), full, pa.array(sums[1]), pa.array(sums[2])]
+                columns = [ids, held, pa.array(sizes, pa.int64()), pa.array(known), full, pa.array(base), pa.array(sums)]
                 yield pa.RecordBatch.from_arrays(columns, [x.split()[0] for x in SCORES.split(",")])
 
     return rows.mapInArrow(run, SCORES)

@@ -305,16 +305,6 @@ def test_language_model(spark):
         assert r.score < 0
 
 
-def test_trie_probabilities_sum_to_one():
-    gram, _ = language_model.word_grams(pa.array(["banana", "bandana", "nab"]), pa.array([0, 0, 0]))
-    keys, counts = np.unique(gram, return_counts=True)
-    low, low_counts = np.unique(gram & 0xFFFF, return_counts=True)
-    trie = language_model.Trie(keys, counts, low, low_counts)
-    for context in (b"  ban", b"     ", b"zzzza", b"zzzzz"):
-        start = int.from_bytes(context, "big") << 8
-        assert np.sum(10 ** trie.log10(start | np.arange(256))) == pytest.approx(1)
-
-
 def test_classifier_on_held_out_documents(spark):
     # The insult is made up for the test.
     texts = [prose(i, 80) + (" grobnik" if i % 4 == 0 else "") for i in range(400)] + [None, ""]
