@@ -17,15 +17,15 @@ from embedsql.runtime import checkpoint_dir
 SLICE_BYTES = 8 << 20
 
 
-def sliced(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds about SLICE_BYTES of text; one longer
+def sliced(batches: Iterator[pa.RecordBatch], column: str, slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each holds about ``slice_bytes`` of text; one longer
     text makes a slice of its own."""
     for batch in batches:
         texts = batch.column(column)
         start = size = 0
         for i in range(batch.num_rows):
             n = len(texts[i].as_buffer() or b"") if texts[i].is_valid else 0
-            if size and size + n > SLICE_BYTES:
+            if size and size + n > slice_bytes:
                 yield batch.slice(start, i - start)
                 start, size = i, 0
             size += n
@@ -34,12 +34,16 @@ def sliced(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Record
 
 
 def map_slices(
-    docs: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str, column: str = "text"
+    docs: DataFrame,
+    function: Callable[[pa.RecordBatch], pa.RecordBatch],
+    schema: str,
+    column: str = "text",
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Apply ``function`` to slices of bounded text size, where the rows lie."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in sliced(batches, column):
+        for part in sliced(batches, column, slice_bytes):
             yield function(part)
 
     return docs.mapInArrow(run, schema)

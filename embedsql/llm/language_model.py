@@ -20,7 +20,9 @@ KIND = 0xFF << 8 * (ORDER + 1)
 #: Ends each text and stands before it; no UTF-8 text holds this byte.
 EDGE = b"\xff"
 SEGMENT = 1 << 20
-BLOCKS = """chunk string, doc_ids array<long>, held_out array<boolean>, kinds array<int>, texts array<string>,
+#: Runs repeat within a slice, so larger slices send fewer of them per text.
+SLICE_BYTES = 16 << 20
+BLOCKS = """chunk long, doc_ids array<long>, held_out array<boolean>, kinds array<int>, texts array<string>,
 sizes array<int>, places array<int>, words array<string>, word_counts array<long>, runs array<long>, run_counts array<long>"""
 SCORES = """doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long,
 base_score double, score double"""
@@ -72,7 +74,7 @@ def _blocks(batch: pa.RecordBatch) -> pa.RecordBatch:
     train = ~batch.column("held_out").to_numpy(zero_copy_only=False)
     runs, run_counts = count_runs(texts, batch.column("kind").to_numpy(), train)
     row = {
-        "chunk": uuid.uuid4().hex,
+        "chunk": uuid.uuid4().int >> 65,
         "doc_ids": batch.column("doc_id"),
         "held_out": batch.column("held_out"),
         "kinds": batch.column("kind"),
@@ -85,7 +87,7 @@ def _blocks(batch: pa.RecordBatch) -> pa.RecordBatch:
         "run_counts": pa.array(run_counts),
     }
     whole = [
-        pa.array([v]) if isinstance(v, str) else pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), v)
+        pa.array([v]) if isinstance(v, int) else pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), v)
         for v in row.values()
     ]
     return pa.RecordBatch.from_arrays(whole, list(row))
@@ -144,12 +146,6 @@ def run_scores(runs: DataFrame) -> DataFrame:
     return found.union(left.select("run", F.col("score") - F.log10(256 - F.size("seen"))))
 
 
-def _returned(entries: DataFrame, values: DataFrame, key: str, value: str) -> DataFrame:
-    """For each chunk the values of its keys, in the order of their places."""
-    pairs = F.sort_array(F.collect_list(F.struct("place", value)))
-    return entries.join(values, key).groupBy("chunk").agg(pairs[value].alias(value))
-
-
 def score_texts(docs: DataFrame) -> DataFrame:
     """Log10 probability of each text under the byte model (score) and under
     word frequencies (base_score). Both learn from the documents whose
@@ -167,37 +163,41 @@ def score_texts(docs: DataFrame) -> DataFrame:
     held = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
     kind = (F.crc32(F.coalesce("lang", F.lit(""))) % 128).cast("int")
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), held.alias("held_out"), kind.alias("kind"))
-    blocks = store(map_slices(texts, _blocks, BLOCKS))
-
-    def entries(keys: str, counts: str, key: str) -> DataFrame:
-        each = blocks.select("chunk", F.posexplode(F.arrays_zip(keys, counts)).alias("place", "x"))
-        return each.select("chunk", "place", F.col(f"x.{keys}").alias(key), F.col(f"x.{counts}").alias("n"))
-
-    in_words, in_runs = entries("words", "word_counts", "word"), entries("runs", "run_counts", "run")
-    words = store(in_words.groupBy("word").agg(F.sum("n").alias("c")))
-    total, distinct = words.filter("c > 0").agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
-    runs = store(in_runs.groupBy("run").agg(F.sum("n").alias("n")))
-    counts = _returned(in_words.drop("n"), words, "word", "c")
-    scores = _returned(in_runs.drop("n"), run_scores(runs), "run", "score")
-    rows = blocks.drop("words", "word_counts", "run_counts").join(counts, "chunk").join(scores, "chunk")
-    rows = rows.select("doc_ids", "held_out", "kinds", "texts", "sizes", "places", "runs", "c", "score")
-
-    def run(batches):
-        for batch in batches:
-            for i in range(batch.num_rows):
-                ids, held, kinds, texts, sizes, places, runs, c, score = (x[i].values for x in batch.columns)
-                sizes, places, c, runs, score = (x.to_numpy() for x in (sizes, places, c, runs, score))
-                starts = np.cumsum(sizes) - sizes
-                base = np.log10((c + 1) / (total + distinct + 1))
-                known, base = (np.add.reduceat(x[places], starts) for x in ((c > 0).astype(np.int64), base))
-                sums = np.zeros(len(ids))
-                for keys, text in byte_runs(texts, kinds.to_numpy()):
-                    sums += np.bincount(text, score[np.searchsorted(runs, keys)], len(ids))
-                full = pa.array(np.full(len(ids), total))
-                columns = [ids, held, pa.array(sizes, pa.int64()), pa.array(known), full, pa.array(base), pa.array(sums)]
-                yield pa.RecordBatch.from_arrays(columns, [x.split()[0] for x in SCORES.split(",")])
-
-    return rows.mapInArrow(run, SCORES)
+    blocks = store(map_slices(texts, _blocks, BLOCKS, slice_bytes=SLICE_BYTES))
+
+    def counted(keys: str, key: str) -> DataFrame:
+        """How often the training documents hold each key."""
+        each = blocks.select(F.explode(F.arrays_zip(keys, f"{key}_counts")).alias("x"))
+        return store(each.groupBy(F.col(f"x.{keys}").alias(key)).agg(F.sum(f"x.{key}_counts").alias("n")))
+
+    words, runs = counted("words", "word"), counted("runs", "run")
+    total, distinct = words.filter("n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    # Places from 0 on are those of words, places below 0 those of runs.
+    word_values = blocks.select("chunk", F.posexplode("words").alias("place", "word")).join(words, "word")
+    run_values = blocks.select("chunk", F.posexplode("runs").alias("place", "run")).join(run_scores(runs), "run")
+    values = word_values.select("chunk", "place", F.col("n").cast("double").alias("value")).union(
+        run_values.select("chunk", F.bitwise_not("place"), "score")
+    )
+
+    def summed(values: pa.Table, block: pa.Table) -> pa.Table:
+        place, value = values.column("place").to_numpy(), values.column("value").to_numpy()
+        ids, held, kinds, texts, sizes, places, runs = (x.combine_chunks()[0].values for x in block.columns[1:])
+        count, score = np.zeros(np.sum(place >= 0)), np.zeros(len(runs))
+        count[place[place >= 0]] = value[place >= 0]
+        score[~place[place < 0]] = value[place < 0]
+        sizes, places, runs = sizes.to_numpy(), places.to_numpy(), runs.to_numpy()
+        starts = np.cumsum(sizes) - sizes
+        base = np.log10((count + 1) / (total + distinct + 1))
+        known, base = (np.add.reduceat(x[places], starts) for x in ((count > 0).astype(np.int64), base))
+        sums = np.zeros(len(ids))
+        for keys, text in byte_runs(texts, kinds.to_numpy()):
+            sums += np.bincount(text, score[np.searchsorted(runs, keys)], len(ids))
+        full = pa.array(np.full(len(ids), total))
+        columns = [ids, held, pa.array(sizes, pa.int64()), pa.array(known), full, pa.array(base), pa.array(sums)]
+        return pa.Table.from_arrays(columns, [x.split()[0] for x in SCORES.split(",")])
+
+    texts = blocks.select(F.col("chunk").alias("of"), "doc_ids", "held_out", "kinds", "texts", "sizes", "places", "runs")
+    return values.groupBy("chunk").cogroup(texts.groupBy("of")).applyInArrow(summed, SCORES)
 
 
 def run_score_texts(spark, tables_dir: str) -> DataFrame:
