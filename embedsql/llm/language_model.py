@@ -98,10 +98,15 @@ def context_rows(runs: DataFrame, order: int) -> DataFrame:
     in training, 256 at most, and how often each did."""
     cut = F.col("run").bitwiseAND(F.lit((1 << 8 * (order + 1)) - 1 | KIND))
     counts = runs.filter("n > 0").groupBy(cut.alias("run")).agg(F.sum("n").alias("n"))
-    follower = F.struct(F.col("run").bitwiseAND(0xFF).alias("byte"), "n")
+    follower = F.struct(_last_byte().alias("byte"), "n")
     return counts.groupBy(_context("run", order).alias("context")).agg(F.collect_list(follower).alias("next"))
 
 
+def _last_byte() -> Column:
+    """The last byte of a run, moved into the range of a signed one."""
+    return (F.col("run").bitwiseAND(0xFF) - 128).cast("tinyint")
+
+
 def _context(run: str, order: int) -> Column:
     return F.shiftright(F.col(run).bitwiseAND(F.lit((1 << 8 * (order + 1)) - 1 | KIND)), 8)
 
@@ -121,7 +126,7 @@ def run_scores(runs: DataFrame) -> DataFrame:
     escape meet the shorter contexts. After the last, all bytes not seen are
     equally likely.
     """
-    follower = F.struct(F.col("run").bitwiseAND(0xFF).alias("byte"), "n", "run")
+    follower = F.struct(_last_byte().alias("byte"), "n", "run")
     longest = runs.groupBy(_context("run", ORDER).alias("context")).agg(F.collect_list(follower).alias("next"))
     seen = F.filter("next", lambda x: x["n"] > 0)
     longest = store(longest.select(F.filter("next", lambda x: x["n"] == 0).alias("new"), seen.alias("next")))
@@ -133,10 +138,10 @@ def run_scores(runs: DataFrame) -> DataFrame:
     )
     for order in range(ORDER - 1, -1, -1):
         met = left.withColumn("context", _context("run", order)).join(context_rows(runs, order), "context", "left")
-        followers = F.coalesce("next", F.array().cast("array<struct<byte:bigint,n:bigint>>"))
+        followers = F.coalesce("next", F.array().cast("array<struct<byte:tinyint,n:bigint>>"))
         fresh = F.filter(followers, lambda x: ~F.array_contains("seen", x["byte"]))
         met = met.withColumn("fresh", fresh)
-        own = F.filter("fresh", lambda x: x["byte"] == F.col("run").bitwiseAND(0xFF))
+        own = F.filter("fresh", lambda x: x["byte"] == _last_byte())
         met = met.select("run", "score", "seen", "fresh", _total(F.col("fresh")).alias("total"), _total(own).alias("n"))
         part = F.when(F.col("n") > 0, F.col("n")).otherwise(F.size("fresh"))
         step = F.when(F.size("fresh") > 0, F.log10(part / (F.col("total") + F.size("fresh")))).otherwise(0.0)
@@ -172,20 +177,21 @@ def score_texts(docs: DataFrame) -> DataFrame:
 
     words, runs = counted("words", "word"), counted("runs", "run")
     total, distinct = words.filter("n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    # Places from 0 on are those of words, places below 0 those of runs.
+    # The key is the run, or the place of the word in its slice's list, which is
+    # below 0 here; a single precision score is exact to seven digits.
     word_values = blocks.select("chunk", F.posexplode("words").alias("place", "word")).join(words, "word")
-    run_values = blocks.select("chunk", F.posexplode("runs").alias("place", "run")).join(run_scores(runs), "run")
-    values = word_values.select("chunk", "place", F.col("n").cast("double").alias("value")).union(
-        run_values.select("chunk", F.bitwise_not("place"), "score")
+    run_values = blocks.select("chunk", F.explode("runs").alias("run")).join(run_scores(runs), "run")
+    values = run_values.select("chunk", F.col("run").alias("key"), F.col("score").cast("float").cast("double").alias("value")).union(
+        word_values.select("chunk", F.bitwise_not(F.col("place").cast("long")), F.col("n").cast("double"))
     )
 
     def summed(values: pa.Table, block: pa.Table) -> pa.Table:
-        place, value = values.column("place").to_numpy(), values.column("value").to_numpy()
-        ids, held, kinds, texts, sizes, places, runs = (x.combine_chunks()[0].values for x in block.columns[1:])
-        count, score = np.zeros(np.sum(place >= 0)), np.zeros(len(runs))
-        count[place[place >= 0]] = value[place >= 0]
-        score[~place[place < 0]] = value[place < 0]
-        sizes, places, runs = sizes.to_numpy(), places.to_numpy(), runs.to_numpy()
+        values = values.sort_by("key")
+        key, value = values.column("key").to_numpy(), values.column("value").to_numpy()
+        first = np.searchsorted(key, 0)
+        count, runs, score = value[:first][::-1], key[first:], value[first:]
+        ids, held, kinds, texts, sizes, places = (x.combine_chunks()[0].values for x in block.columns[1:])
+        sizes, places = sizes.to_numpy(), places.to_numpy()
         starts = np.cumsum(sizes) - sizes
         base = np.log10((count + 1) / (total + distinct + 1))
         known, base = (np.add.reduceat(x[places], starts) for x in ((count > 0).astype(np.int64), base))
@@ -196,7 +202,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
         columns = [ids, held, pa.array(sizes, pa.int64()), pa.array(known), full, pa.array(base), pa.array(sums)]
         return pa.Table.from_arrays(columns, [x.split()[0] for x in SCORES.split(",")])
 
-    texts = blocks.select(F.col("chunk").alias("of"), "doc_ids", "held_out", "kinds", "texts", "sizes", "places", "runs")
+    texts = blocks.select(F.col("chunk").alias("of"), "doc_ids", "held_out", "kinds", "texts", "sizes", "places")
     return values.groupBy("chunk").cogroup(texts.groupBy("of")).applyInArrow(summed, SCORES)
 
 
