@@ -189,6 +189,37 @@ file, You can obtain one at http://mozilla.org/MPL/2.0/.
 """
 
 
+ISC = """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.
+"""
+
+
+def test_licence_statements(spark):
+    cases = {
+        "This software is released under the MIT License.": ["mit"],
+        "This project is licensed under the MIT License - see the LICENSE file for details": ["mit"],
+        "Released under the MIT License, see LICENSE.": ["mit"],
+        "Released under the MIT\r\nLicense. Apache 2.0 is another licence.": ["mit"],
+        "This code is licensed under the Apache License 2.0.": ["apache-2.0"],
+        "Dual licensed under the MIT license and the Apache License, Version 2.0": ["apache-2.0", "mit"],
+        "The library is available under the terms of the GPLv3 or any later version.": ["gpl-3-or-later"],
+        "// SPDX-License-Identifier: GPL-2.0": ["gpl-2"],
+        "# SPDX-License-Identifier: Apache-2.0 OR MIT\nimport os": ["apache-2.0", "mit"],
+        "SPDX-License-Identifier: (LGPL-2.1-or-later AND ISC)": ["lgpl-2.1-or-later", "isc"],
+        "SPDX-License-Identifier: ISC": ["isc"],
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.": ["cc-by-4.0"],
+        ISC: ["isc"],
+        "This is free and unencumbered software released into the public domain.": ["unlicense"],
+        "It is not released under the MIT License.": [],
+        "It is no longer\nlicensed under the MIT License.": [],
+        "It will not be released under the MIT License.": [],
+        "A chair available under the MIT dome needs no license.": [],
+    }
+    found = {r.doc_id: r.licenses for r in licenses.scan_licenses(table(spark, list(cases))).collect()}
+    assert {text: found[i] for i, text in enumerate(cases)} == cases
+
+
 def test_full_licence_notices(spark):
     lesser = GPL.replace("GNU General", "GNU Lesser General").replace("This program", "This library")
     cases = {
