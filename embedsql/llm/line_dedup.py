@@ -106,14 +106,16 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
     """
     runs = repeated_runs(store(line_names(docs, min_words))).filter("start < end").distinct()
     dropped = F.array_distinct(F.flatten(F.collect_list(F.sequence("start", F.col("end") - 1))))
-    cuts = runs.groupBy(F.col("doc_id").alias("_doc"), F.col("version").alias("_version")).agg(dropped.alias("_dropped"))
+    cuts = runs.groupBy("doc_id", "version").agg(dropped.alias("lines"))
+    cut = "cut" + "_" * max(map(len, docs.columns))  # longer than any name in docs
+    cuts = cuts.select(F.struct("doc_id", "version", "lines").alias(cut))
 
     def rest(parts):
-        kept = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), "_dropped")
+        kept = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), F.col(cut)["lines"])
         return F.array_join(F.transform(kept, lambda i: F.get(parts, i)), "\n")
 
-    text = F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(bind(F.split("text", "\n"), rest))
-    same = (docs["doc_id"] == cuts["_doc"]) & (F.xxhash64(docs["text"]) == cuts["_version"])
+    text = F.when(F.col(cut).isNull(), F.col("text")).otherwise(bind(F.split("text", "\n"), rest))
+    same = (docs["doc_id"] == cuts[cut]["doc_id"]) & (F.xxhash64(docs["text"]) == cuts[cut]["version"])
     return docs.join(cuts, same, "left").withColumn("text", text).select(*docs.columns)
 
 

@@ -207,9 +207,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """The documents that name their class, with all their columns."""
-    kept = near_duplicates(docs).filter("doc_id = class_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    """The documents that name their class, with all their columns.
+
+    Rows without a doc_id cannot name a class and all stay. Rows that share a
+    doc_id are one document, which stays if one of its texts does.
+    """
+    named = docs.filter("doc_id is not null")
+    kept = near_duplicates(named).filter("doc_id = class_id").select("doc_id").distinct()
+    return named.join(kept, "doc_id", "left_semi").unionByName(docs.filter("doc_id is null"))
 
 
 def run_near_duplicates(spark, tables_dir: str) -> DataFrame:

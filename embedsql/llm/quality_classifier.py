@@ -156,7 +156,11 @@ def classify(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def keep_clean(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that the classifier keeps, with all their columns."""
+    """The documents that the classifier keeps, with all their columns.
+
+    Rows without a doc_id all stay. Rows that share a doc_id are one document,
+    which goes if one of its texts is rejected.
+    """
     dropped = classify(docs, labels).filter("not kept").select("doc_id").distinct()
     return docs.join(dropped, "doc_id", "left_anti")
 
