@@ -5,11 +5,13 @@ from __future__ import annotations
 import random
 from collections import Counter, defaultdict
 from math import log10
+from pathlib import Path
 
 import pytest
 
 from embedsql.llm import language_model
 from embedsql.llm.language_model import ORDER
+from embedsql.runtime import checkpoint_dir
 
 WORDS = "the river runs past an old stone bridge where maple trees shade its northern bank".split()
 SCHEMA = "doc_id long, text string, lang string"
@@ -72,3 +74,16 @@ def test_word_order_matters(spark):
     out = language_model.score_texts(spark.createDataFrame(rows, SCHEMA)).filter("held_out")
     mean = {k: [r.score / r.n_tokens for r in out.collect() if (r.doc_id % 10 > 0) == k] for k in (True, False)}
     assert max(mean[False]) < min(mean[True])
+
+
+def test_stored_results_stay_small(spark):
+    """Each byte ends a run, so results kept as a row per run are far larger than the texts."""
+    dice = random.Random(7)
+    words = ["".join(dice.choices("etaoinshrdlu", k=dice.randint(2, 9))) for _ in range(5000)]
+    texts = [" ".join(dice.choices(words, k=300)) for _ in range(2000)]
+    folder = Path(checkpoint_dir(spark).removeprefix("file:"))
+    size = lambda: sum(f.stat().st_size for f in folder.rglob("*") if f.is_file())
+    before = size()
+    out = language_model.score_texts(spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], SCHEMA))
+    assert out.count() == len(texts)
+    assert size() - before < 2 * sum(map(len, texts))
