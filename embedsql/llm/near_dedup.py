@@ -20,6 +20,8 @@ SIMILARITY = 0.8
 #: errors of the estimate below SIMILARITY.
 LIKELY = SIMILARITY - 4 * math.sqrt(SIMILARITY * (1 - SIMILARITY) / DARTS)
 FIRST_SPAN = 2.0**-12
+#: Texts are searched for similar ones by size, in steps of this logarithm.
+SIZE_STEP = 0.05
 
 
 def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -133,7 +135,8 @@ def remaining_links(docs: DataFrame, members: DataFrame) -> DataFrame:
     rarity it stands in the first ninth of the smaller one and in the first
     fifth of the larger one. Pages made from one template but not similar
     enough have more shingles of their own than a ninth, so they do not meet
-    in those of the template. Nodes of one class meet others as one list.
+    in those of the template. Texts meet only others of a size that allows them
+    to be similar. Nodes of one class meet others as one list.
     """
     lists = store(shingle_lists(docs.join(members.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")))
     each = lists.select("doc_id", F.explode("shingles").alias("shingle"))
@@ -146,11 +149,18 @@ def remaining_links(docs: DataFrame, members: DataFrame) -> DataFrame:
     early = early.select(F.col("doc_id").alias("node"), F.col("x.shingle").alias("shingle"), "size", (F.col("shared") - F.col("at")).alias("left"))
     early = store(early.join(members, "node"))
     text = F.struct("node", "size", "left")
-    group = lambda rows, name: rows.groupBy("shingle", F.col("class_id").alias(f"{name}_class")).agg(F.collect_list(text).alias(name))
-    small, large = group(early.filter("9 * (size - left) <= size"), "x"), group(early, "y")
-    met = small.join(large, "shingle").filter("x_class <> y_class").select(F.explode("x").alias("x"), "y").select("x", F.explode("y").alias("y"))
-    met = met.filter("x.size <= y.size and 9 * least(x.left, y.left) >= 4 * (x.size + y.size)")
-    pairs = met.select(F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b")).distinct()
+    group = lambda rows, name: rows.groupBy("shingle", "step", F.col("class_id").alias(f"{name}_class")).agg(F.collect_list(text).alias(name))
+    step = lambda size: F.floor(F.log(size) / SIZE_STEP)
+    # The smaller text has four fifths of the larger one at least, and no more
+    # than leaves enough to share with what is left of that one.
+    most = F.least(F.col("size"), F.col("left") * 9 / 4 - F.col("size"))
+    fitting = early.filter(most >= 0.79 * F.col("size")).withColumn("step", F.explode(F.sequence(step(0.79 * F.col("size")), step(most))))
+    small, large = group(early.filter("9 * (size - left) <= size").withColumn("step", step(F.col("size"))), "x"), group(fitting, "y")
+    fits = lambda x, y: (x["size"] <= y["size"]) & (9 * F.least(x["left"], y["left"]) >= 4 * (x["size"] + y["size"]))
+    pair = lambda x, y: F.struct(F.greatest(x["node"], y["node"]).alias("a"), F.least(x["node"], y["node"]).alias("b"))
+    found = F.flatten(F.transform("x", lambda x: F.transform(F.filter("y", lambda y: fits(x, y)), lambda y: pair(x, y))))
+    met = small.join(large, ["shingle", "step"]).filter("x_class <> y_class").select(F.explode(found).alias("pair"))
+    pairs = met.select("pair.*").distinct()
     return similar_lists(lists, pairs)
 
 
@@ -159,8 +169,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     a weighted Jaccard similarity of 0.8 or more lead to.
 
     Rows of one signature are one node. In each band, nodes are compared with
-    two of them, never all with all; which two differs from band to band, so
-    that each node of a large group meets many others. Signatures pick the
+    three of them, never all with all: two that differ from band to band, so
+    that each node of a large group meets many others, and the one that meets
+    most nodes over all bands, as the text does that others were made from.
+    Signatures pick the
     likely pairs, their shingles decide. Where a group of four or more still
     has several classes, the links between them are searched by rare shingles.
     Null and empty texts are alike and
@@ -170,14 +182,20 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     signed = store(sign(docs).withColumn("code", F.xxhash64("signature")))
     nodes = store(signed.groupBy("code").agg(F.min("doc_id").alias("node"), F.first("signature").alias("signature"), F.first("bands").alias("bands")))
     banded = nodes.select("node", F.explode("bands").alias("band"))
+    shared = store(banded.join(banded.groupBy("band").agg(F.count("*").alias("size")).filter("size > 1"), "band"))
+    central = shared.groupBy("node").agg(F.sum("size").alias("met"))
     order = F.struct(F.xxhash64("band", "node"), "node")
-    ends = banded.groupBy("band").agg(
-        F.min(order)["node"].alias("low"), F.max(order)["node"].alias("high"), F.count("*").alias("size")
+    ends = shared.join(central, "node").groupBy("band").agg(
+        F.min(order)["node"].alias("low"),
+        F.max(order)["node"].alias("high"),
+        F.max(F.struct("met", "node"))["node"].alias("center"),
+        F.count("*").alias("size"),
     )
     ends = store(ends.filter("low <> high"))
     pairs = (
-        banded.join(ends, "band")
-        .select("node", F.explode(F.array("low", "high")).alias("other"))
+        shared.drop("size")
+        .join(ends, "band")
+        .select("node", F.explode(F.array("low", "high", "center")).alias("other"))
         .filter("node <> other")
         .select(F.greatest("node", "other").alias("a"), F.least("node", "other").alias("b"))
         .distinct()
@@ -192,7 +210,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .join(classes, "node", "left")
         .select("code", "node", F.coalesce("component", "node").alias("class_id"))
     )
-    large = store(banded.join(ends.filter("size > 3").select("band"), "band").join(named, "node").select("band", "node", "class_id"))
+    large = store(shared.drop("size").join(ends.filter("size > 3").select("band"), "band").join(named, "node").select("band", "node", "class_id"))
     mixed_bands = large.groupBy("band").agg(F.min("class_id").alias("x"), F.max("class_id").alias("y")).filter("x <> y")
     members = store(large.join(mixed_bands, "band", "left_semi").select("node", "class_id").distinct())
     if not members.isEmpty():
