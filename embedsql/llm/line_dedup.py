@@ -116,7 +116,8 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
 
     text = F.when(F.col(cut).isNull(), F.col("text")).otherwise(bind(F.split("text", "\n"), rest))
     same = (docs["doc_id"] == cuts[cut]["doc_id"]) & (F.xxhash64(docs["text"]) == cuts[cut]["version"])
-    return docs.join(cuts, same, "left").withColumn("text", text).select(*docs.columns)
+    # Sorted whatever their size, so that the disk used grows with the documents.
+    return docs.join(cuts.hint("merge"), same, "left").withColumn("text", text).select(*docs.columns)
 
 
 def run_drop_repeated_lines(spark, tables_dir: str) -> DataFrame:

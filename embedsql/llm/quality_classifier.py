@@ -162,7 +162,8 @@ def keep_clean(docs: DataFrame, labels: DataFrame) -> DataFrame:
     which goes if one of its texts is rejected.
     """
     dropped = classify(docs, labels).filter("not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti")
+    # Sorted whatever its size, so that the disk used grows with the documents.
+    return docs.join(dropped.hint("merge"), "doc_id", "left_anti")
 
 
 def run_classify(spark, tables_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from embedsql.llm import near_dedup
+from embedsql.llm import line_dedup, near_dedup, quality_classifier
 
 
 def test_copies_of_one_text_meet_it(spark, monkeypatch):
@@ -25,3 +25,13 @@ def test_copies_of_one_text_meet_it(spark, monkeypatch):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     assert {r.class_id for r in near_dedup.near_duplicates(docs).collect()} == {0}
     assert not searched
+
+
+def test_disk_use_does_not_jump_with_size(spark, capsys):
+    """Small verdicts are joined as large ones are, so texts are sorted at any size."""
+    docs = spark.createDataFrame([(i, f"text {i}", "en", "site") for i in range(50)], "doc_id long, text string, lang string, source string")
+    labels = spark.createDataFrame([(1, 1, 0)], "doc_id long, quality int, toxic int")
+    for out in (quality_classifier.keep_clean(docs, labels), line_dedup.drop_repeated_lines(docs)):
+        assert out.count() == 50
+        out.explain()
+        assert "SortMergeJoin" in capsys.readouterr().out.split("Initial Plan")[-1]
