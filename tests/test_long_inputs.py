@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from embedsql.functions.mquery import calls_in_text, encode_m_string
+from embedsql.functions.mquery import calls_in_text, encode_m_string, render_template
 from embedsql.functions.sqltext import is_read_query
 from embedsql.operators.analytics import shared_query_clusters
 from embedsql.operators.components import connected_components
@@ -28,6 +28,13 @@ def test_long_call_arguments(spark):
     assert text[found[0].arg_start - 1 :][: found[0].arg_len] == " " + sql
 
 
+def test_arguments_of_many_pieces(spark):
+    df = spark.createDataFrame([('"a""b" & p & ' * 20_000 + '"c' + '""' * 100_000 + '"',)], "m string")
+    found = df.select(render_template(F.col("m")).alias("r")).first().r
+    assert found.sql == 'a"b{{p}}' * 20_000 + "c" + '"' * 100_000
+    assert (found.placeholders, found.bad) == (["p"] * 20_000, False)
+
+
 def test_long_quoted_parameters_and_names(spark):
     value = 'a""' * 100_000
     df = spark.createDataFrame([(f'expression url = "{value}" meta\n',)], "text string")
