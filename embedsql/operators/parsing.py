@@ -15,13 +15,15 @@ from embedsql.functions.text import WS_CLASS, lit_re, name_key
 from embedsql.runtime import read_store
 from embedsql.sources.repo import model_texts
 
-_NOT_WORD = r"(?<![\p{L}\p{N}_])"
+
+def _declaration_re(word: str, gap: str) -> str:
+    """A declared name after ``word``, which must not end a longer word. That
+    is looked at only where ``word`` stands, not at each character."""
+    return rf"(?i){word}(?<![\p{{L}}\p{{N}}_]{word}){WS_CLASS}{gap}['\"]?([^'\">\r\n]+)"
+
+
 # Declared names: after "table" or "query" and white space, or after "name:".
-DECLARATION_RES = [
-    r"(?i)" + _NOT_WORD + r"table" + WS_CLASS + r"+['\"]?([^'\">\r\n]+)",
-    r"(?i)" + _NOT_WORD + r"query" + WS_CLASS + r"+['\"]?([^'\">\r\n]+)",
-    r"(?i)" + _NOT_WORD + r"name:" + WS_CLASS + r"*['\"]?([^'\">\r\n]+)",
-]
+DECLARATION_RES = [_declaration_re("table", "+"), _declaration_re("query", "+"), _declaration_re("name:", "*")]
 FILE_COLUMNS = ["workspace", "report", "path", "stem"]
 CONTENT_COLUMNS = ["calls", "declared_keys", "fenced", "valid_utf8"]
 

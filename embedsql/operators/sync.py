@@ -183,7 +183,9 @@ def with_drift(matched: DataFrame) -> DataFrame:
     """Single-template matches with ``drifted``: canonical forms differ, or
     the query file could not be read."""
     single = matched.filter(F.col("n_calls") == 1)
-    same = canonical_sql(F.col("model_sql")) == canonical_sql(F.col("sql"))
+    # Most files are as they were exported: the model's SQL and a line end.
+    exported = (F.col("sql") == F.col("model_sql")) | (F.col("sql") == F.concat("model_sql", F.lit("\n")))
+    same = F.when(exported, True).otherwise(canonical_sql(F.col("model_sql")) == canonical_sql(F.col("sql")))
     return single.withColumn("drifted", F.col("sql").isNull() | ~F.coalesce(same, F.lit(False)))
 
 
