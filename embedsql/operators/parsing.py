@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from embedsql.functions.mquery import KEYWORD, is_fenced_source, templates_in_text
 from embedsql.functions.text import WS_CLASS, lit_re, name_key
-from embedsql.runtime import read_store
+from embedsql.runtime import materialize, read_store
 from embedsql.sources.repo import model_texts
 
 
@@ -74,3 +74,12 @@ def parse_models(repo_files: DataFrame, report: str | None = None, store: str |
     parsed.dropDuplicates(["content_key"]).write.mode("append").parquet(store)
     contents = spark.read.parquet(store).dropDuplicates(["content_key"])
     return files.join(contents, "content_key").select(*FILE_COLUMNS, *CONTENT_COLUMNS)
+
+
+def carry_over(parsed: DataFrame, unchanged: DataFrame, changed: DataFrame) -> DataFrame:
+    """The parsed files of a later tree, from those of an earlier one
+    (``parsed``, stored). ``unchanged`` names the files that are still as they
+    were; only the ``changed`` ones are parsed."""
+    key = ["workspace", "path"]
+    again = materialize(parse_models(changed).select(*parsed.columns))
+    return parsed.join(unchanged.select(*key), key, "left_semi").unionByName(again)
