@@ -31,7 +31,7 @@ CONTENT_COLUMNS = ["calls", "declared_keys", "fenced", "valid_utf8"]
 def declared_keys(text) -> F.Column:
     """Distinct normalised names that a model text declares ('' included)."""
     declared = [F.regexp_extract_all(text, lit_re(p), 1) for p in DECLARATION_RES]
-    return F.array_distinct(F.transform(F.concat(*declared), name_key))
+    return F.array_distinct(F.transform(F.array_distinct(F.concat(*declared)), name_key))
 
 
 def parse_texts(models: DataFrame) -> DataFrame:

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import functions as F
 
 from embedsql.functions.mquery import calls_in_text, encode_m_string, render_template
 from embedsql.functions.sqltext import is_read_query
+from embedsql.functions.text import WS_CLASS, strip_ws
 from embedsql.operators.analytics import shared_query_clusters
 from embedsql.operators.components import connected_components
 from embedsql.operators.expressions import expression_blocks
@@ -80,3 +83,18 @@ def test_stream_reads_a_table_of_several_files(spark, tmp_path):
     query.processAllAvailable()
     query.stop()
     assert spark.table("rows_read").count() == 10
+
+
+def test_long_gaps_are_trimmed_in_one_pass(spark):
+    gap = "a" + " " * 400_000 + "b"
+    start = time.monotonic()
+    got = spark.createDataFrame([(f"　{gap}\n",)], "t string").select(strip_ws(F.col("t")).alias("t")).first().t
+    assert got == gap
+    assert time.monotonic() - start < 20
+
+
+def test_trimming_knows_every_white_space_character(spark):
+    chars = spark.createDataFrame([(chr(c),) for c in range(0x10000) if not 0xD800 <= c < 0xE000], "c string")
+    trimmed = chars.select("c", (strip_ws(F.col("c")) == "").alias("gone"), F.col("c").rlike(WS_CLASS).alias("space"))
+    assert trimmed.where("gone != space").count() == 0
+    assert trimmed.where("gone").count() == 29
