@@ -323,28 +323,38 @@ def unsynced_models(repo_files: DataFrame, parsed: DataFrame) -> DataFrame:
 
 
 
-def sync_edit_conflicts(base: DataFrame, current: DataFrame) -> DataFrame:
+def sync_edit_conflicts(
+    base: DataFrame, current: DataFrame, parsed_base: DataFrame | None = None, parsed_current: DataFrame | None = None
+) -> DataFrame:
     """For each drifted query of the ``current`` tree, which side was edited
     since the ``base`` tree: both, model_only, file_only, neither, or no_base
     where the pair did not exist. For both and model_only a sync would undo
-    an edit made in the model.
+    an edit made in the model. ``parsed_base`` and ``parsed_current`` take the
+    results of ``parse_models`` over the trees, if there are any.
 
     Columns: workspace, report, sql_path, model_path, change.
     """
     pair = ["workspace", "sql_path", "model_path"]
-    forms = [canonical_sql(F.col("model_sql")).alias("model_form"), canonical_sql(F.col("sql")).alias("file_form")]
-    now = with_drift(match_all(current)).filter("drifted").select(*pair, "report", *forms)
-    old = match_all(base).filter("n_calls = 1").select(*pair, *forms, F.lit(True).alias("known"))
-    old = old.withColumnsRenamed({"model_form": "old_model", "file_form": "old_file"})
-    model, file = (~F.col(a).eqNullSafe(F.col(b)) for a, b in (("model_form", "old_model"), ("file_form", "old_file")))
+    now = with_drift(match_all(current, parsed=parsed_current)).filter("drifted").select(*pair, "report", "model_sql", "sql")
+    old = match_all(base, parsed=parsed_base).filter("n_calls = 1").select(
+        *pair, F.col("model_sql").alias("old_model"), F.col("sql").alias("old_file"), F.lit(True).alias("known")
+    )
+
+    def edited(new, before):
+        # Equal texts need no comparison form, and most texts are equal.
+        new, before = F.col(new), F.col(before)
+        same = F.when(new.eqNullSafe(before), True).otherwise(canonical_sql(new).eqNullSafe(canonical_sql(before)))
+        return F.col("known") & ~same
+
+    pairs = now.join(old, pair, "left").withColumns({"model": edited("model_sql", "old_model"), "file": edited("sql", "old_file")})
     change = (
         F.when(F.col("known").isNull(), "no_base")
-        .when(model & file, "both")
-        .when(model, "model_only")
-        .when(file, "file_only")
+        .when(F.col("model") & F.col("file"), "both")
+        .when(F.col("model"), "model_only")
+        .when(F.col("file"), "file_only")
         .otherwise("neither")
     )
-    return now.join(old, pair, "left").select("workspace", "report", "sql_path", "model_path", change.alias("change"))
+    return pairs.select("workspace", "report", "sql_path", "model_path", change.alias("change"))
 
 
 def roll_out_query_edits(repo_files: DataFrame) -> DataFrame:
