@@ -102,3 +102,16 @@ def test_sync_of_one_report_matches_the_full_run(repo):
     assert part and part == {k: v for k, v in full.items() if k[1].split("/")[0] == report}
     with pytest.raises(UnknownReportError):
         sync_query_sources(repo, "no such report folder")
+
+
+def test_new_texts_are_computed_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def upper(text):
+        computed.add(1)
+        return text.upper()
+
+    files = spark.createDataFrame([("w", f"{i}.sql", f"select {i}") for i in range(5)], "workspace string, path string, text string")
+    changes = files.withColumn("new_text", F.udf(upper, "string")("text"))
+    assert changed_file_actions(changes).count() == 5
+    assert computed.value == 5
